@@ -1,0 +1,29 @@
+"""Size-checked lookups against small dimension tables.
+
+A dimension is broadcast only after a bounded count proves it small; beyond
+the bound the join falls back to a shuffle join, which adaptive execution can
+split when one key is hot. The count reads at most ``max_rows + 1`` rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be broadcast to every executor. The zone
+# registry holds two short strings per row, so this is tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows (reads at most one more)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when its row count is proven small.
+
+    Otherwise it is returned unmarked, and the planner picks a shuffle join
+    (or a broadcast from its own runtime statistics under adaptive execution).
+    """
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
