@@ -9,6 +9,8 @@ arithmetic. Everything stays a JVM-side expression inside whole-stage codegen.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -160,3 +162,16 @@ def _epoch_day(micros: Column, of_day: Column) -> Column:
 def delay_ms(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in milliseconds as a double (negative if reversed)."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1000.0)
+
+
+def utc_instant(instant: str | datetime) -> Column:
+    """A timestamp literal for a UTC instant (text like ``2025-06-01 00:00:00``).
+
+    Built from microseconds since the epoch, so the session time zone does not
+    shift it. A naive datetime is taken as UTC.
+    """
+    value = datetime.fromisoformat(instant) if isinstance(instant, str) else instant
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    delta = value - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit((delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds))

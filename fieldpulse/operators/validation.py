@@ -25,7 +25,7 @@ copies the whole parse into the filter.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ from fieldpulse.functions.payload import (
     java_number,
     payload_fields,
     strip_edges,
+    utc_instant,
 )
 from fieldpulse.kinds import SensorKind
 
@@ -106,12 +107,7 @@ def now_column(now: str | datetime | Column | None) -> Column:
         return F.current_timestamp()
     if isinstance(now, Column):
         return now
-    instant = datetime.fromisoformat(now) if isinstance(now, str) else now
-    if instant.tzinfo is None:
-        instant = instant.replace(tzinfo=timezone.utc)
-    delta = instant - datetime(1970, 1, 1, tzinfo=timezone.utc)
-    micros = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-    return F.timestamp_micros(F.lit(micros))
+    return utc_instant(now)
 
 
 def split_payload(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -45,8 +45,11 @@ def _stream_glob(path: str) -> str:
 
     The file stream source lists a folder or a glob; a path naming a single
     file is rejected, so the last character is wrapped in a character class.
+    Paths that already hold glob characters are used as given.
     """
     path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
