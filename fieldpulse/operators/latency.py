@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldpulse.functions.lookup import sized_broadcast
 from fieldpulse.functions.payload import delay_ms, utc_date
 from fieldpulse.functions.windows import window_of
 
@@ -72,26 +71,36 @@ def watermark_drops(
     it: the greatest device time seen so far minus ``delay``. A reading is
     dropped when its window has ended at or before that watermark.
 
-    The per-batch maxima and their running maximum have one row per trigger
-    interval of the feed's time span, not per reading, so that table is small
-    whatever the volume; it is joined back by batch start. Readings are never
-    gathered in one task.
+    One pass over the readings reduces them to one row per (micro-batch,
+    window, keys) with counts and extremes, partially aggregated before the
+    shuffle. The watermark per micro-batch is a running maximum over one row
+    per trigger interval of the feed's time span, which stays small whatever
+    the volume. Both sides of the join back are aggregates, so the planner
+    (with adaptive execution's runtime sizes) picks the join strategy.
     """
-    batched = readings.select(*keys, "timestamp", "envelope_time", window_of("envelope_time", trigger).start.alias("batch_start"))
-    per_batch = batched.groupBy("batch_start").agg(F.max("timestamp").alias("batch_max"))
+    batched = readings.select(
+        *keys,
+        "timestamp",
+        "envelope_time",
+        window_of("envelope_time", trigger).start.alias("batch_start"),
+    )
+    cells = batched.groupBy("batch_start", window_of("timestamp", window_size).alias("window"), *keys).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.max("timestamp").alias("latest_event"),
+        F.min("envelope_time").alias("first_arrival"),
+        F.max("envelope_time").alias("last_arrival"),
+    )
+    per_batch = cells.groupBy("batch_start").agg(F.max("latest_event").alias("batch_max"))
     running = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
         "batch_start",
         (F.max("batch_max").over(running) - F.expr(f"INTERVAL {delay}")).alias("watermark"),
     )
-    marks = sized_broadcast(marks)
-    win = window_of("timestamp", window_size)
-    tagged = batched.select(*keys, "timestamp", "envelope_time", "batch_start", win.alias("window"))
-    dropped = tagged.join(marks, "batch_start", "inner").where(F.col("window.end") <= F.col("watermark"))
+    dropped = cells.join(marks, "batch_start", "inner").where(F.col("window.end") <= F.col("watermark"))
     grouped = dropped.groupBy("window", *keys).agg(
-        F.count(F.lit(1)).alias("dropped_count"),
-        F.min("envelope_time").alias("first_arrival"),
-        F.max("envelope_time").alias("last_arrival"),
+        F.sum("readings").alias("dropped_count"),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
         F.max("watermark").alias("watermark_at_arrival"),
     )
     return grouped.select(

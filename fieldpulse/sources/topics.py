@@ -35,9 +35,28 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """A topic dump as a batch DataFrame with the message schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+    """A topic dump as a batch DataFrame with the message schema.
+
+    With ``spread``, a dump that scans into fewer partitions than the cluster
+    has cores (a single file with one row group, say) is hash-distributed on
+    the record key (partition, offset) over the cores, so the per-row parsing
+    that follows runs in parallel and copies of a record share a task. A large
+    dump already scans into many partitions and is left as it is.
+    """
+    df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread_partitions(df, "msg_partition", "msg_offset") if spread else df
+
+
+def spread_partitions(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` to the default parallelism if it has fewer partitions.
+
+    The partition count comes from planning the scan; no job runs.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
 def _stream_glob(path: str) -> str:
