@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -76,16 +77,32 @@ def read_message_stream(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """A topic dump (file or folder of Parquet files) as a message stream.
 
     New files appearing under a folder are picked up by later micro-batches;
-    the source records the files it has read in the query's checkpoint.
+    the source records the files it has read in the query's checkpoint. With
+    ``spread``, when the files present at start scan into fewer partitions
+    than the cluster has cores, each micro-batch is hash-distributed on the
+    record key before parsing, as ``read_messages`` does for batch reads.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_glob(path))
+    stream = reader.parquet(_stream_glob(path))
+    if spread and _under_partitioned(spark, path):
+        stream = stream.repartition(spark.sparkContext.defaultParallelism, "msg_partition", "msg_offset")
+    return stream
+
+
+def _under_partitioned(spark: SparkSession, path: str) -> bool:
+    """True when the files now at ``path`` scan into fewer partitions than cores."""
+    try:
+        scan = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+        return scan.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    except AnalysisException:
+        return False
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
