@@ -88,10 +88,14 @@ def approx_active_sensors(known: DataFrame, size: str = "1 hour", rsd: float = A
     )
 
 
-def shift_event_time(messages: DataFrame, delay: str = "5 seconds") -> DataFrame:
-    """Broker records as numbered events timed ``delay`` before the record."""
+def shift_event_time(messages: DataFrame, delay: str = "5 seconds", id_col: str = "msg_offset") -> DataFrame:
+    """Records as numbered events timed ``delay`` before the record time.
+
+    ``id_col`` numbers the events: the broker offset for topic records, the
+    ``value`` counter for rate-source rows.
+    """
     return messages.select(
-        F.col("msg_offset").alias("eventId"),
+        F.col(id_col).alias("eventId"),
         (F.col("timestamp") - F.expr(f"INTERVAL {delay}")).alias("eventTime"),
     )
 

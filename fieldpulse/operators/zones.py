@@ -94,12 +94,17 @@ def near_misses(zones: DataFrame, readings: DataFrame) -> DataFrame:
     """Registry ids that match no reading exactly but do after normalising.
 
     ``reading_count`` counts the readings whose id has the same normal form.
-    Readings are reduced to one row per distinct id before any join.
+    One pass reduces readings to (normal form, id) counts; registry rows join
+    them on the normal form, which meets only the few spellings of one id, and
+    rows with an exactly matching spelling are dropped.
     """
-    per_id = reporting_sensors(readings)
-    unmatched = zones.join(per_id.select(F.col("sensorId").alias("_sid")), zones["sensor_id"] == F.col("_sid"), "left_anti")
-    per_norm = per_id.groupBy(normalized_id(F.col("sensorId")).alias("_norm")).agg(
-        F.sum("reading_count").alias("reading_count")
+    spellings = readings.groupBy(normalized_id(F.col("sensorId")).alias("_norm"), F.col("sensorId").alias("_sid")).agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    keyed = unmatched.select("sensor_id", "zone_id", normalized_id(F.col("sensor_id")).alias("_norm"))
-    return keyed.join(per_norm, "_norm", "inner").select("sensor_id", "zone_id", "reading_count")
+    keyed = zones.select("sensor_id", "zone_id", normalized_id(F.col("sensor_id")).alias("_norm"))
+    matched = keyed.join(spellings, "_norm", "inner")
+    per_row = matched.groupBy("sensor_id", "zone_id").agg(
+        F.sum("_n").alias("reading_count"),
+        F.max((F.col("_sid") == F.col("sensor_id")).cast("int")).alias("_exact"),
+    )
+    return per_row.where(F.col("_exact") == 0).select("sensor_id", "zone_id", "reading_count")

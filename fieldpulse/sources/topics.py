@@ -127,6 +127,18 @@ def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str, starting_
     )
 
 
+def read_rate_events(spark: SparkSession, rows_per_second: int = 100, partitions: int | None = None) -> DataFrame:
+    """A stream of numbered rows (``timestamp``, ``value``) at a fixed rate.
+
+    Spark's rate source, used to exercise windowing and watermarks without a
+    broker.
+    """
+    reader = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second)
+    if partitions is not None:
+        reader = reader.option("numPartitions", partitions)
+    return reader.load()
+
+
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """The zone registry: ``sensor_id`` and ``zone_id`` as stored."""
     return spark.read.schema(ZONE_SCHEMA).parquet(path)

@@ -162,3 +162,34 @@ def test_complete_mode_keeps_late_rows(spark, scratch):
 def test_reading_schema_is_fixed():
     assert [f.name for f in READING_SCHEMA.fields] == ["sensorId", "temperature", "humidity", "timestamp", "zoneId"]
     assert consolidation.JSON_TIMESTAMP_FORMAT.endswith("XXX")
+
+
+def test_rate_events_counted_in_sliding_windows(spark, scratch):
+    from fieldpulse.sources.topics import read_rate_events
+
+    # Spark's deterministic rate source: 100 rows per micro-batch, 10 s apart.
+    rate = (
+        spark.readStream.format("rate-micro-batch")
+        .option("rowsPerBatch", 100)
+        .option("advanceMillisPerBatch", 10_000)
+        .option("startTimestamp", 1_704_067_200_000)
+        .load()
+    )
+    assert read_rate_events(spark, 100).isStreaming
+    counts = monitors.sliding_message_count(rate, id_col="value")
+    out = os.path.join(scratch, "rate")
+    query = monitors.start_sliding_count(counts, out, trigger="0 seconds")
+    try:
+        for _ in range(200):
+            progress = query.lastProgress
+            if progress and progress["batchId"] >= 15:
+                break
+            query.awaitTermination(0.2)
+    finally:
+        query.stop()
+    rows = spark.read.parquet(out).orderBy("windowStart").collect()
+    assert rows, "no window closed"
+    assert all(r["windowEnd"] - r["windowStart"] == datetime.timedelta(minutes=1) for r in rows)
+    assert all(r["windowStart"].second in (0, 30) for r in rows)
+    assert all(r["eventCount"] <= 600 for r in rows)
+    assert any(r["eventCount"] == 600 for r in rows)
