@@ -53,9 +53,11 @@ def test_backfill_equals_stream_and_is_idempotent(spark, sf001):
     _same(second, batch.add_zone(spark, sf001, now=NOW))
 
 
-def test_consolidation_and_export_keep_every_row(spark, sf001):
-    exported = streams.export_readings_json(spark, sf001, now=NOW)
-    _same(exported, batch.add_zone(spark, sf001, now=NOW))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_consolidation_and_export_keep_every_row(spark, sf001, odd, folder):
+    data_dir = {"sf0.01": sf001, "odd": odd}[folder]
+    exported = streams.export_readings_json(spark, data_dir, now=NOW)
+    _same(exported, batch.add_zone(spark, data_dir, now=NOW))
 
 
 def test_consolidated_table_is_partitioned_by_zone_and_sensor(spark, sf001):
