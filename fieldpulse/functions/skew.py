@@ -1,0 +1,40 @@
+"""Hot-key detection and salting.
+
+A key is hot when it holds more than ``1 / parallelism`` of the rows: one task
+would then get more than its share of the work. At most ``parallelism`` keys
+can be hot, so the list is bounded by the cluster size, not by the data, and
+is small enough to embed in an expression.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], parallelism: int | None = None) -> list[tuple]:
+    """Key tuples holding more than ``1 / parallelism`` of ``df``'s rows.
+
+    Two distributed aggregations (rows per key, then their total); only keys
+    above the threshold reach the driver, and there are at most
+    ``parallelism`` of them.
+    """
+    parallelism = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    if total == 0:
+        return []
+    heavy = counts.where(F.col("_rows") * F.lit(parallelism) > F.lit(total)).select(*keys)
+    return [tuple(r[k] for k in keys) for r in heavy.collect()]
+
+
+def salt(keys: Sequence[str], hot: Sequence[tuple], buckets: int, spread_by: Sequence[str]) -> Column:
+    """A salt column: 0 for cold keys, a hash bucket in ``[0, buckets)`` for hot ones."""
+    if not hot or buckets <= 1:
+        return F.lit(0)
+    key = F.struct(*[F.col(k) for k in keys])
+    hot_values = [F.struct(*[F.lit(v).alias(k) for k, v in zip(keys, values)]) for values in hot]
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))
+    return F.when(key.isin(*hot_values), bucket).otherwise(F.lit(0))

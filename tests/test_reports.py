@@ -168,3 +168,33 @@ def test_window_alignment_matches_duckdb_for_weeks(spark):
 
 def test_messages_schema_is_fixed():
     assert [f.name for f in MESSAGE_SCHEMA.fields] == ["msg_partition", "msg_offset", "msg_key", "value", "timestamp"]
+
+
+def test_hot_keys_are_salted_and_cold_keys_are_not(spark):
+    from fieldpulse.functions.skew import hot_keys, salt
+
+    # Made-up keys: one holds 40% of the rows, fifty share the rest.
+    df = spark.range(1000).select(
+        F.when(F.col("id") < 400, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"),
+        "id",
+    )
+    hot = hot_keys(df, ["k"], parallelism=8)
+    assert hot == [("hot",)]
+    buckets = df.select("k", salt(["k"], hot, 4, ["id"]).alias("s")).groupBy("k").agg(F.countDistinct("s").alias("n"))
+    got = {r["k"]: r["n"] for r in buckets.collect()}
+    assert got.pop("hot") == 4
+    assert set(got.values()) == {1}
+
+
+def test_zone_join_without_broadcast_gives_the_same_rows(spark, sf001):
+    valid = validation.valid_readings(batch.th_messages(spark, sf001), NOW).select("sensorId", "temperature", "humidity", "timestamp")
+    registry = batch.registry(spark, sf001)
+    broadcast = zones.add_zone(valid, registry)
+    shuffled = zones.add_zone(valid, registry, max_broadcast_rows=0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan.split("AdaptiveSparkPlan")[-1] or "SortMergeJoin" in plan
+        assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
