@@ -30,7 +30,7 @@ from fieldpulse.sources.tables import (
 )
 from fieldpulse.sources.topics import ZONE_TABLE, read_message_stream, read_zones, table_path
 from fieldpulse.streaming import consolidation, landing, monitors
-from fieldpulse.streaming.sinks import await_all, drain_and_stop, start_table_sink
+from fieldpulse.streaming.sinks import await_all, drain_and_stop, read_latest_snapshot, start_table_sink
 
 Now = str | datetime | None
 
@@ -99,7 +99,11 @@ def export_readings_json(spark: SparkSession, data_dir: str, now: Now = None) ->
 def _run_average(spark: SparkSession, aggregate: DataFrame, job: str, data_dir: str, output_mode: str) -> DataFrame:
     path = table_at(job_dir(spark, job, data_dir), job)
     await_all([monitors.start_average(aggregate, path, output_mode, trigger=None)])
-    return spark.read.parquet(path)
+    return _read_average(spark, path, output_mode)
+
+
+def _read_average(spark: SparkSession, path: str, output_mode: str) -> DataFrame:
+    return read_latest_snapshot(spark, path) if output_mode == "complete" else spark.read.parquet(path)
 
 
 def zone_temperature_monitor(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
@@ -211,7 +215,8 @@ def monitor_all_streams(spark: SparkSession, data_dir: str, now: Now = None, ref
         consolidation.read_json_export(spark, export).select(F.lit(JSON_EXPORT).alias("stream")),
     ]
     for name, path in outputs.items():
-        counts.append(spark.read.parquet(path).select(F.lit(name).alias("stream")))
+        mode = "append" if name == "unmapped_feed" else "complete"
+        counts.append(_read_average(spark, path, mode).select(F.lit(name).alias("stream")))
     union = counts[0]
     for frame in counts[1:]:
         union = union.unionByName(frame)

@@ -93,6 +93,15 @@ def table_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
         return False
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a batch write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.format("binaryFile").load(f"{path.rstrip('/')}/_SUCCESS").limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def create_table(
     spark: SparkSession,
     path: str,

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldpulse.sources.tables import checkpoint_for
+from fieldpulse.sources.tables import checkpoint_for, is_committed
 
 # Micro-batch cadence of each monitor, as in the original deployment.
 RAW_TRIGGER = "5 seconds"
@@ -58,18 +59,31 @@ def start_table_sink(
 
 
 def snapshot_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that replaces the table at ``path`` with each batch.
+    """A ``foreachBatch`` function that stores each batch as ``<path>/batch_id=<id>``.
 
     Used for complete-mode results, where every micro-batch carries the whole
-    current answer; the write is distributed, only the call runs on the driver.
+    current answer. A retried batch whose folder is already committed is
+    skipped; an attempt that died before committing left no data files, so
+    the retry writes into the same folder. Nothing is deleted. The write is
+    distributed; only the call runs on the driver.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(path)
+        target = f"{path.rstrip('/')}/batch_id={batch_id}"
+        if is_committed(batch.sparkSession, target):
+            return
+        batch.write.mode("append").format(fmt).save(target)
 
     return write
 
 
+def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete-mode result stored by ``snapshot_writer``."""
+    stored = spark.read.parquet(path)
+    latest = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") == latest).drop("batch_id")
+
+
 def start_snapshot_sink(
     df: DataFrame,
     path: str,
@@ -77,7 +91,10 @@ def start_snapshot_sink(
     name: str | None = None,
     checkpoint: str | None = None,
 ) -> StreamingQuery:
-    """Run an aggregate in complete mode, keeping its latest result at ``path``."""
+    """Run an aggregate in complete mode, storing each refresh under ``path``.
+
+    Read the current result with ``read_latest_snapshot``.
+    """
     writer = (
         df.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint or checkpoint_for(path))

@@ -13,7 +13,7 @@ from fieldpulse.plans import batch, streams
 from fieldpulse.sources.tables import READING_SCHEMA, job_dir
 from fieldpulse.sources.topics import MESSAGE_SCHEMA
 from fieldpulse.streaming import consolidation, landing, monitors
-from fieldpulse.streaming.sinks import await_all
+from fieldpulse.streaming.sinks import await_all, read_latest_snapshot
 from tests.compare import mismatches, spark_rows
 
 NOW = "2025-06-01 00:00:00"
@@ -150,7 +150,8 @@ def _late_counts(spark, scratch, output_mode):
     readings = landing.landing_frames(stream, zones, NOW)[0].withWatermark("timestamp", "1 minute")
     out = os.path.join(scratch, "out")
     await_all([monitors.start_average(tumbling_count(readings, "timestamp", "1 minute"), out, output_mode, trigger=None)])
-    return {r["windowStart"].strftime("%H:%M"): r["count"] for r in spark.read.parquet(out).collect()}
+    result = read_latest_snapshot(spark, out) if output_mode == "complete" else spark.read.parquet(out)
+    return {r["windowStart"].strftime("%H:%M"): r["count"] for r in result.collect()}
 
 
 def test_append_mode_drops_rows_behind_the_watermark(spark, scratch):
@@ -195,3 +196,15 @@ def test_rate_events_counted_in_sliding_windows(spark, scratch):
     assert all(r["windowStart"].second in (0, 30) for r in rows)
     assert all(r["eventCount"] <= 600 for r in rows)
     assert any(r["eventCount"] == 600 for r in rows)
+
+
+def test_snapshot_batches_are_kept_and_a_retry_adds_nothing(spark, scratch):
+    from fieldpulse.streaming.sinks import snapshot_writer
+
+    path = os.path.join(scratch, "snap")
+    write = snapshot_writer(path)
+    write(spark.range(3).toDF("n"), 0)
+    write(spark.range(5).toDF("n"), 1)
+    write(spark.range(5).toDF("n"), 1)
+    assert read_latest_snapshot(spark, path).count() == 5
+    assert spark.read.parquet(path).where("batch_id = 0").count() == 3
