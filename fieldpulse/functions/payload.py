@@ -1,7 +1,7 @@
 """Column expressions for comma-separated sensor payloads.
 
-The devices' payload rules follow the JDK functions the original producer and
-consumer relied on (``String.split``, ``Double.parseDouble``,
+Payload rules are those of the JDK functions the device software uses to
+write and read messages (``String.split``, ``Double.parseDouble``,
 ``Timestamp.valueOf``). Spark's nearest built-ins differ from them at the
 edges, so each rule below is stated as a regular expression plus built-in
 arithmetic. Everything stays a JVM-side expression inside whole-stage codegen.

@@ -98,7 +98,7 @@ def timestamp_range_error(field: Column) -> Column:
 
 
 def now_column(now: str | datetime | Column | None) -> Column:
-    """The reference instant for range checks.
+    """The instant that bounds device times in range checks.
 
     ``None`` means the current time; a string such as ``"2025-06-01 00:00:00"``
     or a naive datetime is read as UTC; a Column is used as is.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch jobs whose result SQL can state.
+"""SQL (DuckDB dialect) stating the results of the batch jobs that SQL can express.
 
 Each constant computes one job's result from the source tables registered as
 views under their names (``th_messages``, ``co2_messages``, ``soil_messages``,

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldpulse.sources.tables import checkpoint_for, is_committed
 
-# Micro-batch cadence of each monitor, as in the original deployment.
+# Default micro-batch cadence of each query.
 RAW_TRIGGER = "5 seconds"
 CONSOLIDATION_TRIGGER = "60 seconds"
 AVERAGE_TRIGGER = "10 seconds"

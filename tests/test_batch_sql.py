@@ -1,4 +1,4 @@
-"""Every batch job with reference SQL equals that SQL's result as a multiset."""
+"""Every batch job with SQL stating its result equals that result as a multiset."""
 
 from __future__ import annotations
 

@@ -18,6 +18,7 @@ ENVELOPE = datetime.datetime(2024, 1, 1, 0, 0, 5)
 
 
 def messages(spark, payloads, envelope=ENVELOPE):
+    """Broker records around the given payloads, made up for the tests (some deliberately malformed)."""
     rows = [(0, i, None, p, envelope) for i, p in enumerate(payloads)]
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
