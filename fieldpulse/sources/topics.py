@@ -40,24 +40,22 @@ def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFr
     """A topic dump as a batch DataFrame with the message schema.
 
     With ``spread``, a dump that scans into fewer partitions than the cluster
-    has cores (a single file with one row group, say) is hash-distributed on
-    the record key (partition, offset) over the cores, so the per-row parsing
-    that follows runs in parallel and copies of a record share a task. A large
-    dump already scans into many partitions and is left as it is.
+    has cores (a single file with one row group, say) is dealt round-robin
+    over the cores, so the per-row parsing that follows runs in parallel; even
+    a record copied many times cannot pile up in one task. A large dump
+    already scans into many partitions and is left as it is.
     """
     df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    return spread_partitions(df, "msg_partition", "msg_offset") if spread else df
+    return spread_partitions(df) if spread else df
 
 
-def spread_partitions(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` hash-partitioned on ``keys`` to the default parallelism if it has fewer partitions.
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """``df`` dealt round-robin to the default parallelism if it has fewer partitions.
 
     The partition count comes from planning the scan; no job runs.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def _stream_glob(path: str) -> str:
@@ -84,15 +82,15 @@ def read_message_stream(
     New files appearing under a folder are picked up by later micro-batches;
     the source records the files it has read in the query's checkpoint. With
     ``spread``, when the files present at start scan into fewer partitions
-    than the cluster has cores, each micro-batch is hash-distributed on the
-    record key before parsing, as ``read_messages`` does for batch reads.
+    than the cluster has cores, each micro-batch is dealt round-robin over
+    the cores before parsing, as ``read_messages`` does for batch reads.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(_stream_glob(path))
     if spread and _under_partitioned(spark, path):
-        stream = stream.repartition(spark.sparkContext.defaultParallelism, "msg_partition", "msg_offset")
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
 
 
