@@ -108,3 +108,31 @@ def near_misses(zones: DataFrame, readings: DataFrame) -> DataFrame:
         F.max((F.col("_sid") == F.col("sensor_id")).cast("int")).alias("_exact"),
     )
     return per_row.where(F.col("_exact") == 0).select("sensor_id", "zone_id", "reading_count")
+
+
+def registered_per_zone(zones: DataFrame) -> DataFrame:
+    """Registered sensors per zone (rows with a null zone are not in any zone)."""
+    return (
+        zones.where(F.col("zone_id").isNotNull())
+        .groupBy(F.col("zone_id").alias("zoneId"))
+        .agg(F.count(F.lit(1)).alias("registered_sensors"))
+    )
+
+
+def reporting_coverage(active: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Active sensors per zone and window against the zone's registered sensors.
+
+    ``active`` has ``windowStart``, ``windowEnd``, ``zoneId`` and
+    ``active_sensors``; the per-zone registry counts are one row per zone and
+    are broadcast after a bounded count.
+    """
+    registered = sized_broadcast(registered_per_zone(zones), max_broadcast_rows)
+    joined = active.join(registered, "zoneId", "inner")
+    return joined.select(
+        "windowStart",
+        "windowEnd",
+        "zoneId",
+        "registered_sensors",
+        "active_sensors",
+        (F.col("active_sensors") / F.col("registered_sensors")).alias("coverage"),
+    )

@@ -195,6 +195,12 @@ def approx_active_sensors_by_zone(spark: SparkSession, data_dir: str, now: Now =
     return aggregates.approx_active_sensors(known_readings(spark, data_dir, now))
 
 
+def zone_reporting_coverage(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
+    """Per mapped zone and hour: registered sensors, reporting sensors and their ratio."""
+    active = aggregates.active_sensors(known_readings(spark, data_dir, now))
+    return zones.reporting_coverage(active, registry(spark, data_dir))
+
+
 def avg_co2_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CO2 per sensor and one-minute window of envelope time."""
     return aggregates.windowed_mean(parsed_kind(spark, data_dir, CO2), "co2Level", ["sensorId"])

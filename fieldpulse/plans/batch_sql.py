@@ -240,6 +240,19 @@ SELECT {_bucket('1 hour')} AS windowStart, {_bucket('1 hour')} + INTERVAL '1 hou
 FROM known GROUP BY ALL
 """
 
+ZONE_REPORTING_COVERAGE = VALIDATED + f"""
+, active AS (
+    SELECT {_bucket('1 hour')} AS windowStart, {_bucket('1 hour')} + INTERVAL '1 hour' AS windowEnd, zoneId,
+           count(DISTINCT sensorId) AS active_sensors
+    FROM known GROUP BY ALL
+), registered AS (
+    SELECT zone_id AS zoneId, count(*) AS registered_sensors FROM sensor_zones WHERE zone_id IS NOT NULL GROUP BY 1
+)
+SELECT a.windowStart, a.windowEnd, a.zoneId, r.registered_sensors, a.active_sensors,
+       a.active_sensors / r.registered_sensors AS coverage
+FROM active a JOIN registered r USING (zoneId)
+"""
+
 AVG_CO2_BY_SENSOR = _kind("co2_messages", "co2Level") + _window_mean("parsed", "1 minute", "sensorId", "co2Level")
 AVG_SOIL_MOISTURE_BY_SENSOR = _kind("soil_messages", "soilMoisture") + _window_mean(
     "parsed", "1 minute", "sensorId", "soilMoisture"
@@ -384,6 +397,7 @@ BY_QUERY: dict[str, str] = {
     "daily_zone_climate": DAILY_ZONE_CLIMATE,
     "weekly_zone_climate": WEEKLY_ZONE_CLIMATE,
     "active_sensors_by_zone": ACTIVE_SENSORS_BY_ZONE,
+    "zone_reporting_coverage": ZONE_REPORTING_COVERAGE,
     "avg_co2_by_sensor": AVG_CO2_BY_SENSOR,
     "avg_soil_moisture_by_sensor": AVG_SOIL_MOISTURE_BY_SENSOR,
     "avg_co2_by_zone": AVG_CO2_BY_ZONE,
