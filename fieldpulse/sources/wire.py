@@ -43,3 +43,17 @@ def encode_readings(readings: DataFrame, kind: SensorKind = TEMPERATURE_HUMIDITY
         F.col("sensorId").alias("msg_key"),
         F.concat_ws(",", *parts).alias("value"),
     )
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap: str) -> None:
+    """Write ``(topic, msg_key, value)`` messages to Kafka, each to its own topic.
+
+    Needs the Kafka connector on the classpath; without it, write the same
+    DataFrame to a file table instead.
+    """
+    (
+        messages.select(F.col("topic"), F.col("msg_key").alias("key"), F.col("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap)
+        .save()
+    )
