@@ -184,18 +184,11 @@ def filter_barrier(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def validate_readings(messages: DataFrame, now: str | datetime | Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Each temperature/humidity message with a typed reading or its first error.
-
-    One row per input row, repeats included. Valid rows carry ``sensorId``,
-    ``temperature``, ``humidity`` and ``timestamp`` (device time) with null
-    ``error_code`` and ``error``; invalid rows carry the error and nulls.
-    ``now`` bounds device times (default: the current time). ``keep`` carries
-    extra message columns (``msg_key``) after ``msg_offset``.
-    """
+def _checked(messages: DataFrame, now: str | datetime | Column | None, keep: Sequence[str]) -> DataFrame:
+    """Validation outcome per message, before the barrier (all columns)."""
     checked = _first_error(_parse_fields(split_payload(messages, keep), now_column(now)))
     valid = F.col("error_code").isNull()
-    out = checked.select(
+    return checked.select(
         "msg_partition",
         "msg_offset",
         *keep,
@@ -208,7 +201,18 @@ def validate_readings(messages: DataFrame, now: str | datetime | Column | None =
         "error_code",
         "error",
     )
-    return filter_barrier(out)
+
+
+def validate_readings(messages: DataFrame, now: str | datetime | Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Each temperature/humidity message with a typed reading or its first error.
+
+    One row per input row, repeats included. Valid rows carry ``sensorId``,
+    ``temperature``, ``humidity`` and ``timestamp`` (device time) with null
+    ``error_code`` and ``error``; invalid rows carry the error and nulls.
+    ``now`` bounds device times (default: the current time). ``keep`` carries
+    extra message columns (``msg_key``) after ``msg_offset``.
+    """
+    return filter_barrier(_checked(messages, now, keep))
 
 
 def split_valid(validated: DataFrame) -> DataFrame:
@@ -230,10 +234,14 @@ def split_invalid(validated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def valid_readings(messages: DataFrame, now: str | datetime | Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """The passing messages' readings plus envelope time and any ``keep`` columns."""
-    return validate_readings(messages, now, keep).where(F.col("error_code").isNull()).select(
-        "msg_partition", "msg_offset", *keep, "envelope_time", "sensorId", "temperature", "humidity", "timestamp"
-    )
+    """The passing messages' readings plus envelope time and any ``keep`` columns.
+
+    Only these columns pass the barrier, so the payload text is not carried
+    and error messages are never built.
+    """
+    columns = ["msg_partition", "msg_offset", *keep, "envelope_time", "sensorId", "temperature", "humidity", "timestamp"]
+    checked = filter_barrier(_checked(messages, now, keep).select(*columns, "error_code"))
+    return checked.where(F.col("error_code").isNull()).select(*columns)
 
 
 def fail_on_error(df: DataFrame, error: Column) -> DataFrame:
