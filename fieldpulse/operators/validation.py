@@ -244,6 +244,16 @@ def valid_readings(messages: DataFrame, now: str | datetime | Column | None = No
     return checked.where(F.col("error_code").isNull()).select(*columns)
 
 
+def invalid_messages(messages: DataFrame, now: str | datetime | Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The failing messages with payload, envelope time and reason (as ``split_invalid``).
+
+    Only these columns pass the barrier, so typed readings are not carried.
+    """
+    columns = ["msg_partition", "msg_offset", *keep, "value", "envelope_time", "error_code", "error"]
+    checked = filter_barrier(_checked(messages, now, keep).select(*columns))
+    return checked.where(F.col("error_code").isNotNull())
+
+
 def fail_on_error(df: DataFrame, error: Column) -> DataFrame:
     """Fail the job on the first row whose ``error`` is not null.
 

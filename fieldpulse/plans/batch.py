@@ -108,7 +108,7 @@ def split_valid_readings(spark: SparkSession, data_dir: str, now: Now = None) ->
 
 def split_invalid_readings(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
     """Messages that fail validation, with the raw payload and the reason."""
-    return validation.split_invalid(validated(spark, data_dir, now))
+    return validation.invalid_messages(th_messages(spark, data_dir), now)
 
 
 # Zones -----------------------------------------------------------------------
@@ -274,13 +274,12 @@ def non_finite_readings(spark: SparkSession, data_dir: str, now: Now = None) ->
 
 def invalid_reading_counts(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
     """Quarantined messages per hour of arrival and reason."""
-    return quality.invalid_counts(validation.split_invalid(validated(spark, data_dir, now)))
+    return quality.invalid_counts(validation.invalid_messages(th_messages(spark, data_dir), now))
 
 
 def invalid_readings_by_key(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
     """Quarantined messages per producer key and reason."""
-    checked = validation.validate_readings(th_messages(spark, data_dir), now, keep=("msg_key",))
-    return quality.invalid_by_key(validation.split_invalid(checked, keep=("msg_key",)))
+    return quality.invalid_by_key(validation.invalid_messages(th_messages(spark, data_dir), now, keep=("msg_key",)))
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
