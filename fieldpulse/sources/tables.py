@@ -170,11 +170,6 @@ def from_partitioned_layout(df: DataFrame, schema: StructType, keys: tuple[str,
     return df.select(*[restored.get(f.name, F.col(f.name)) for f in schema.fields])
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A table written by a file sink or a batch writer, with a fixed schema."""
-    return spark.read.schema(schema).parquet(path)
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: StructType, keys: tuple[str, ...], fmt: str = "parquet") -> DataFrame:
     """A table written with ``to_partitioned_layout``, in ``schema``'s columns."""
     stored = spark.read.schema(layout_schema(schema, keys)).format(fmt).load(path)

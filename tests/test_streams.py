@@ -208,3 +208,15 @@ def test_snapshot_batches_are_kept_and_a_retry_adds_nothing(spark, scratch):
     write(spark.range(5).toDF("n"), 1)
     assert read_latest_snapshot(spark, path).count() == 5
     assert spark.read.parquet(path).where("batch_id = 0").count() == 3
+
+
+def test_console_sink_prints_each_batch(spark, scratch):
+    from fieldpulse.streaming.sinks import start_console_sink
+
+    source = os.path.join(scratch, "src")
+    # A made-up message for the test.
+    spark.createDataFrame([(0, 1, "s1", "s1,1.0,2.0,2024-01-01 00:00:00", datetime.datetime(2024, 1, 1))], MESSAGE_SCHEMA).write.parquet(source)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(source)
+    query = start_console_sink(stream.select("value"), trigger=None)
+    await_all([query])
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 1

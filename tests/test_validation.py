@@ -248,3 +248,12 @@ def test_strict_envelope_timed_ingest_fails(spark, payload):
 def test_envelope_timed_ingest_keeps_ids_unchecked(spark):
     rows = validation.parse_envelope_timed(messages(spark, [",1.0,n/a", "BAD!,NaN,-"]), SOIL_MOISTURE).collect()
     assert sorted(r["sensorId"] for r in rows) == ["", "BAD!"]
+
+
+def test_validated_columns_and_error_codes(spark, sf001):
+    from fieldpulse.plans import batch
+
+    checked = batch.validated(spark, sf001, NOW)
+    assert tuple(checked.columns) == validation.VALIDATED_COLUMNS
+    codes = {r["error_code"] for r in checked.select("error_code").distinct().collect()}
+    assert codes - {None} <= set(validation.ERROR_CODES)
