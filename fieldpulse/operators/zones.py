@@ -10,7 +10,7 @@ small, and joined with a shuffle otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.lookup import DEFAULT_BROADCAST_ROWS, sized_broadcast
@@ -94,20 +94,30 @@ def near_misses(zones: DataFrame, readings: DataFrame) -> DataFrame:
     """Registry ids that match no reading exactly but do after normalising.
 
     ``reading_count`` counts the readings whose id has the same normal form.
-    One pass reduces readings to (normal form, id) counts; registry rows join
-    them on the normal form, which meets only the few spellings of one id, and
-    rows with an exactly matching spelling are dropped.
+    Readings are reduced once to one row per distinct id and stacked with the
+    registry ids; grouping by exact id tells which registry ids have exact
+    readings, and a window over each normal form totals its readings. Window
+    groups hold distinct spellings of one id, never readings, and no join
+    pairs rows up.
     """
-    spellings = readings.groupBy(normalized_id(F.col("sensorId")).alias("_norm"), F.col("sensorId").alias("_sid")).agg(
-        F.count(F.lit(1)).alias("_n")
+    registered = zones.select(
+        F.col("sensor_id").alias("_id"), "zone_id", F.lit(True).alias("_registered"), F.lit(0).cast("bigint").alias("_n")
     )
-    keyed = zones.select("sensor_id", "zone_id", normalized_id(F.col("sensor_id")).alias("_norm"))
-    matched = keyed.join(spellings, "_norm", "inner")
-    per_row = matched.groupBy("sensor_id", "zone_id").agg(
-        F.sum("_n").alias("reading_count"),
-        F.max((F.col("_sid") == F.col("sensor_id")).cast("int")).alias("_exact"),
+    reported = reporting_sensors(readings).select(
+        F.col("sensorId").alias("_id"),
+        F.lit(None).cast("string").alias("zone_id"),
+        F.lit(False).alias("_registered"),
+        F.col("reading_count").alias("_n"),
     )
-    return per_row.where(F.col("_exact") == 0).select("sensor_id", "zone_id", "reading_count")
+    per_id = registered.unionByName(reported).groupBy("_id").agg(
+        F.max("_registered").alias("_registered"),
+        F.max("zone_id").alias("zone_id"),
+        F.sum("_n").alias("_n"),
+    )
+    per_norm = Window.partitionBy(normalized_id(F.col("_id")))
+    totals = per_id.select("*", F.sum("_n").over(per_norm).alias("reading_count"))
+    misses = totals.where(F.col("_registered") & (F.col("_n") == 0) & (F.col("reading_count") > 0))
+    return misses.select(F.col("_id").alias("sensor_id"), "zone_id", "reading_count")
 
 
 def registered_per_zone(zones: DataFrame) -> DataFrame:
