@@ -73,10 +73,10 @@ def watermark_drops(
 
     One pass over the readings reduces them to one row per (micro-batch,
     window, keys) with counts and extremes, partially aggregated before the
-    shuffle. The watermark per micro-batch is a running maximum over one row
-    per trigger interval of the feed's time span, which stays small whatever
-    the volume. Both sides of the join back are aggregates, so the planner
-    (with adaptive execution's runtime sizes) picks the join strategy.
+    shuffle. The watermark per micro-batch is a running maximum of the
+    per-batch latest event times (see ``_watermarks``). Both sides of the join
+    back are aggregates, so the planner (with adaptive execution's runtime
+    sizes) picks the join strategy.
     """
     batched = readings.select(
         *keys,
@@ -90,12 +90,7 @@ def watermark_drops(
         F.min("envelope_time").alias("first_arrival"),
         F.max("envelope_time").alias("last_arrival"),
     )
-    per_batch = cells.groupBy("batch_start").agg(F.max("latest_event").alias("batch_max"))
-    running = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "batch_start",
-        (F.max("batch_max").over(running) - F.expr(f"INTERVAL {delay}")).alias("watermark"),
-    )
+    marks = _watermarks(cells, delay)
     dropped = cells.join(marks, "batch_start", "inner").where(F.col("window.end") <= F.col("watermark"))
     grouped = dropped.groupBy("window", *keys).agg(
         F.sum("readings").alias("dropped_count"),
@@ -112,3 +107,22 @@ def watermark_drops(
         "last_arrival",
         "watermark_at_arrival",
     )
+
+
+def _watermarks(cells: DataFrame, delay: str) -> DataFrame:
+    """Watermark in force for each micro-batch: latest event time before it, minus ``delay``.
+
+    The running maximum is taken in two levels so no step orders all batches
+    in one task: within each UTC day of batch start (a window partitioned by
+    day), and across days from one maximum per day.
+    """
+    per_batch = cells.groupBy("batch_start").agg(F.max("latest_event").alias("batch_max"))
+    per_batch = per_batch.withColumn("_day", utc_date(F.col("batch_start")))
+    within_day = Window.partitionBy("_day").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_day = per_batch.select("batch_start", "_day", F.max("batch_max").over(within_day).alias("_day_so_far"))
+    per_day = per_batch.groupBy("_day").agg(F.max("batch_max").alias("_day_max"))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before_day = per_day.select("_day", F.max("_day_max").over(earlier_days).alias("_before_day"))
+    joined = earlier_in_day.join(before_day, "_day", "inner")
+    latest = F.greatest(F.col("_day_so_far"), F.col("_before_day"))
+    return joined.select("batch_start", (latest - F.expr(f"INTERVAL {delay}")).alias("watermark"))
