@@ -29,6 +29,7 @@ from fieldpulse.sources.tables import (
     table_at,
 )
 from fieldpulse.sources.topics import ZONE_TABLE, read_message_stream, read_zones, table_path
+from fieldpulse.operators import zones
 from fieldpulse.streaming import consolidation, landing, monitors
 from fieldpulse.streaming.sinks import await_all, drain_and_stop, read_latest_snapshot, start_table_sink
 
@@ -167,7 +168,9 @@ def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_all_streams(spark: SparkSession, data_dir: str, now: Now = None, refresh: str = "1 second") -> DataFrame:
     """Run landing, consolidation, JSON export, three averages and the unmapped feed at once.
 
-    The seven queries run concurrently on ``refresh`` triggers. A reader of a
+    The queries run concurrently on ``refresh`` triggers. The temperature
+    topic is parsed by the landing queries only: the zone average, the
+    unmapped feed and consolidation tail the landed raw table. A reader of a
     table starts once that table's writer has committed, so it finds the
     sink's commit log and reads committed files only. When every input is
     consumed (writers drained before their readers) all stop, and any failure
@@ -179,13 +182,11 @@ def monitor_all_streams(spark: SparkSession, data_dir: str, now: Now = None, ref
     merge = table_at(base, MERGE_TABLE)
     export = table_at(base, JSON_EXPORT)
     outputs = {name: table_at(base, name) for name in ("zone_temperature", "co2_by_sensor", "soil_moisture_by_sensor", "unmapped_feed")}
-    th = TEMPERATURE_HUMIDITY
 
-    raw_q, quarantine_q = landing.start_landing(spark, _stream(spark, data_dir, th), registry, tables, refresh, now)
-    monitors_q = [
-        monitors.start_average(
-            monitors.zone_temperature(_stream(spark, data_dir, th), registry, now), outputs["zone_temperature"], "complete", refresh
-        ),
+    raw_q, quarantine_q = landing.start_landing(spark, _stream(spark, data_dir, TEMPERATURE_HUMIDITY), registry, tables, refresh, now)
+    running = [
+        raw_q,
+        quarantine_q,
         monitors.start_average(monitors.sensor_average(_stream(spark, data_dir, CO2), CO2), outputs["co2_by_sensor"], "complete", refresh),
         monitors.start_average(
             monitors.sensor_average(_stream(spark, data_dir, SOIL_MOISTURE), SOIL_MOISTURE),
@@ -193,11 +194,12 @@ def monitor_all_streams(spark: SparkSession, data_dir: str, now: Now = None, ref
             "complete",
             refresh,
         ),
-        monitors.start_unmapped_feed(monitors.unmapped_feed(_stream(spark, data_dir, th), registry, now), outputs["unmapped_feed"], refresh),
     ]
-    running = [raw_q, quarantine_q, *monitors_q]
     try:
         raw_q.processAllAvailable()
+        zoned = monitors.read_zoned_stream(spark, tables.raw)
+        running.append(monitors.start_average(monitors.zone_average(zoned), outputs["zone_temperature"], "complete", refresh))
+        running.append(monitors.start_unmapped_feed(zones.unknown_zone(zoned), outputs["unmapped_feed"], refresh))
         merge_q = consolidation.start_consolidation(spark, tables.raw, merge, refresh, schema=READING_SCHEMA)
         running.append(merge_q)
         merge_q.processAllAvailable()
