@@ -4,14 +4,12 @@
 or its first error. The checks run in a fixed order and the first failure
 wins:
 
-==================  ===============================================================
-``format``          ``Invalid input format: '<message>'. Expected 4 fields but found <n>.``
-``sensor_id``       ``Invalid sensorId: '<field>'. Must be alphanumeric and can include '-' or '_'.``
-``temperature``     ``Invalid temperature: '<field>'. Must be a number.``
-``humidity``        ``Invalid humidity: '<field>'. Must be a number.``
-``timestamp_format`` ``Invalid timestamp: '<field>'. Must be a valid timestamp.``
-``timestamp_range`` ``Invalid timestamp: '<field>'. Must be within a valid range.``
-==================  ===============================================================
+- ``format``: ``Invalid input format: '<message>'. Expected 4 fields but found <n>.``
+- ``sensor_id``: ``Invalid sensorId: '<field>'. Must be alphanumeric and can include '-' or '_'.``
+- ``temperature``: ``Invalid temperature: '<field>'. Must be a number.``
+- ``humidity``: ``Invalid humidity: '<field>'. Must be a number.``
+- ``timestamp_format``: ``Invalid timestamp: '<field>'. Must be a valid timestamp.``
+- ``timestamp_range``: ``Invalid timestamp: '<field>'. Must be within a valid range.``
 
 Each check is also available alone (``check_*``) for data-quality reports.
 

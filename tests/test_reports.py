@@ -198,3 +198,18 @@ def test_zone_join_without_broadcast_gives_the_same_rows(spark, sf001):
         assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_under_partitioned_scans_are_spread(spark, sf001, scratch):
+    import os
+
+    from fieldpulse.sources.topics import read_messages
+
+    cores = spark.sparkContext.defaultParallelism
+    single = read_messages(spark, os.path.join(sf001, "th_messages.parquet"))
+    assert single.rdd.getNumPartitions() == cores
+    folder = os.path.join(scratch, "many")
+    spark.read.parquet(os.path.join(sf001, "th_messages.parquet")).repartition(4 * cores).write.parquet(folder)
+    many = read_messages(spark, folder)
+    assert "RoundRobinPartitioning" not in many._jdf.queryExecution().executedPlan().toString()
+    assert many.count() == single.count()
