@@ -60,6 +60,13 @@ def test_consolidation_and_export_keep_every_row(spark, sf001, odd, folder):
     _same(exported, batch.add_zone(spark, data_dir, now=NOW))
 
 
+def test_json_export_writes_utc_offsets_with_microseconds(spark, sf001):
+    streams.export_readings_json(spark, sf001, now=NOW)
+    export = os.path.join(job_dir(spark, "export_readings_json", sf001), "temperature_humidity_zone_json")
+    lines = spark.read.text(export).limit(50).collect()
+    assert lines and all('"timestamp":"' in r["value"] and r["value"].split('"timestamp":"')[1][26:32] == "+00:00" for r in lines)
+
+
 def test_consolidated_table_is_partitioned_by_zone_and_sensor(spark, sf001):
     merged = streams.consolidate_readings(spark, sf001, now=NOW)
     _same(merged, batch.add_zone(spark, sf001, now=NOW))
@@ -164,7 +171,7 @@ def test_complete_mode_keeps_late_rows(spark, scratch):
 
 def test_reading_schema_is_fixed():
     assert [f.name for f in READING_SCHEMA.fields] == ["sensorId", "temperature", "humidity", "timestamp", "zoneId"]
-    assert consolidation.JSON_TIMESTAMP_FORMAT.endswith("XXX")
+    assert consolidation.JSON_TIMESTAMP_FORMAT.endswith("xxx")
 
 
 def test_rate_events_counted_in_sliding_windows(spark, scratch):
