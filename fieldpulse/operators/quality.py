@@ -7,7 +7,7 @@ messages by reason, and reconcile what was read against what was landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.windows import flatten_window, window_of
@@ -98,3 +98,25 @@ def messages_per_window(labelled: DataFrame, size: str = "1 minute") -> DataFram
         "record_count",
         "null_payloads",
     )
+
+
+def reporting_gaps(readings: DataFrame, min_gap_minutes: int = 10) -> DataFrame:
+    """Silences of at least ``min_gap_minutes`` between a sensor's active minutes.
+
+    Readings are first reduced to distinct (sensor, UTC minute of device time)
+    pairs, so each sensor's ordered window holds at most one row per minute of
+    the feed's time span, however many readings a busy sensor sends. A gap
+    runs from the end of one active minute to the start of the next.
+    """
+    minute = window_of("timestamp", "1 minute").start
+    active = readings.groupBy("sensorId", minute.alias("minute")).agg(F.count(F.lit(1)).alias("_readings"))
+    ordered = Window.partitionBy("sensorId").orderBy("minute")
+    nxt = active.select("sensorId", "minute", F.lead("minute").over(ordered).alias("next_minute"))
+    silent = ((F.unix_micros("next_minute") - F.unix_micros("minute")) / F.lit(60_000_000)).cast("bigint") - 1
+    gaps = nxt.select(
+        "sensorId",
+        (F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("gap_start"),
+        F.col("next_minute").alias("gap_end"),
+        silent.alias("silent_minutes"),
+    )
+    return gaps.where(F.col("silent_minutes") >= min_gap_minutes)

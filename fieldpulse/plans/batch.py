@@ -272,6 +272,12 @@ def non_finite_readings(spark: SparkSession, data_dir: str, now: Now = None) ->
     )
 
 
+def sensor_reporting_gaps(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
+    """Per sensor, silences of ten minutes or more between minutes with readings."""
+    valid = validation.valid_readings(th_messages(spark, data_dir), now).select("sensorId", "timestamp")
+    return quality.reporting_gaps(valid)
+
+
 def invalid_reading_counts(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
     """Quarantined messages per hour of arrival and reason."""
     return quality.invalid_counts(validation.invalid_messages(th_messages(spark, data_dir), now))

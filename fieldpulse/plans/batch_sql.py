@@ -329,6 +329,17 @@ SELECT topic, value, count(*) AS records, min("timestamp") AS first_time, max("t
 FROM records GROUP BY topic, value HAVING count(*) > 1
 """
 
+SENSOR_REPORTING_GAPS = VALIDATED + f"""
+, active AS (
+    SELECT DISTINCT sensorId, {_bucket('1 minute')} AS minute FROM valid
+), paired AS (
+    SELECT sensorId, minute, lead(minute) OVER (PARTITION BY sensorId ORDER BY minute) AS next_minute FROM active
+)
+SELECT sensorId, minute + INTERVAL '1 minute' AS gap_start, next_minute AS gap_end,
+       date_diff('minute', minute, next_minute) - 1 AS silent_minutes
+FROM paired WHERE date_diff('minute', minute, next_minute) - 1 >= 10
+"""
+
 NON_FINITE_READINGS = VALIDATED + """
 SELECT msg_partition, msg_offset, sensorId, temperature, humidity, "timestamp" FROM valid
 WHERE isnan(temperature) OR isinf(temperature) OR isnan(humidity) OR isinf(humidity)
@@ -412,6 +423,7 @@ BY_QUERY: dict[str, str] = {
     "duplicate_message_report": DUPLICATE_MESSAGE_REPORT,
     "resent_messages": RESENT_MESSAGES,
     "non_finite_readings": NON_FINITE_READINGS,
+    "sensor_reporting_gaps": SENSOR_REPORTING_GAPS,
     "invalid_reading_counts": INVALID_READING_COUNTS,
     "invalid_readings_by_key": INVALID_READINGS_BY_KEY,
     "ingest_reconciliation": INGEST_RECONCILIATION,
