@@ -120,3 +120,32 @@ def reporting_gaps(readings: DataFrame, min_gap_minutes: int = 10) -> DataFrame:
         silent.alias("silent_minutes"),
     )
     return gaps.where(F.col("silent_minutes") >= min_gap_minutes)
+
+
+def stuck_sensors(readings: DataFrame, size: str = "1 hour", min_readings: int = 5) -> DataFrame:
+    """Sensor windows where every reading repeats one temperature and one humidity.
+
+    A probe that keeps sending the same values for ``min_readings`` or more
+    readings in a window is likely stuck. Computed with partial-then-final
+    min/max/count per (window, sensor); no ordering of readings is needed.
+    """
+    grouped = readings.groupBy(window_of("timestamp", size).alias("window"), "sensorId").agg(
+        F.count(F.lit(1)).alias("reading_count"),
+        F.min("temperature").alias("_t_min"),
+        F.max("temperature").alias("_t_max"),
+        F.min("humidity").alias("_h_min"),
+        F.max("humidity").alias("_h_max"),
+    )
+    stuck = grouped.where(
+        (F.col("reading_count") >= min_readings)
+        & (F.col("_t_min") == F.col("_t_max"))
+        & (F.col("_h_min") == F.col("_h_max"))
+    )
+    return stuck.select(
+        F.col("window.start").alias("windowStart"),
+        F.col("window.end").alias("windowEnd"),
+        "sensorId",
+        "reading_count",
+        F.col("_t_min").alias("temperature"),
+        F.col("_h_min").alias("humidity"),
+    )

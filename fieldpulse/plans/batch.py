@@ -278,6 +278,12 @@ def sensor_reporting_gaps(spark: SparkSession, data_dir: str, now: Now = None) -
     return quality.reporting_gaps(valid)
 
 
+def stuck_sensor_readings(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
+    """Sensor hours with five or more readings that all repeat the same values."""
+    valid = validation.valid_readings(th_messages(spark, data_dir), now).select("sensorId", "temperature", "humidity", "timestamp")
+    return quality.stuck_sensors(valid)
+
+
 def invalid_reading_counts(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
     """Quarantined messages per hour of arrival and reason."""
     return quality.invalid_counts(validation.invalid_messages(th_messages(spark, data_dir), now))

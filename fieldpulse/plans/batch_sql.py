@@ -340,6 +340,13 @@ SELECT sensorId, minute + INTERVAL '1 minute' AS gap_start, next_minute AS gap_e
 FROM paired WHERE date_diff('minute', minute, next_minute) - 1 >= 10
 """
 
+STUCK_SENSOR_READINGS = VALIDATED + f"""
+SELECT {_bucket('1 hour')} AS windowStart, {_bucket('1 hour')} + INTERVAL '1 hour' AS windowEnd, sensorId,
+       count(*) AS reading_count, min(temperature) AS temperature, min(humidity) AS humidity
+FROM valid GROUP BY ALL
+HAVING count(*) >= 5 AND min(temperature) = max(temperature) AND min(humidity) = max(humidity)
+"""
+
 NON_FINITE_READINGS = VALIDATED + """
 SELECT msg_partition, msg_offset, sensorId, temperature, humidity, "timestamp" FROM valid
 WHERE isnan(temperature) OR isinf(temperature) OR isnan(humidity) OR isinf(humidity)
@@ -424,6 +431,7 @@ BY_QUERY: dict[str, str] = {
     "resent_messages": RESENT_MESSAGES,
     "non_finite_readings": NON_FINITE_READINGS,
     "sensor_reporting_gaps": SENSOR_REPORTING_GAPS,
+    "stuck_sensor_readings": STUCK_SENSOR_READINGS,
     "invalid_reading_counts": INVALID_READING_COUNTS,
     "invalid_readings_by_key": INVALID_READINGS_BY_KEY,
     "ingest_reconciliation": INGEST_RECONCILIATION,

@@ -213,3 +213,16 @@ def test_only_under_partitioned_scans_are_spread(spark, sf001, scratch):
     many = read_messages(spark, folder)
     assert "RoundRobinPartitioning" not in many._jdf.queryExecution().executedPlan().toString()
     assert many.count() == single.count()
+
+
+def test_stuck_sensors_flag_only_repeated_values(spark):
+    from fieldpulse.operators.quality import stuck_sensors
+
+    # Made-up readings: "flat" repeats one value five times in an hour, "live" varies.
+    base = datetime.datetime(2024, 5, 1, 10)
+    rows = [("flat", 20.0, 50.0, base + datetime.timedelta(minutes=i)) for i in range(5)]
+    rows += [("live", 20.0 + i, 50.0, base + datetime.timedelta(minutes=i)) for i in range(5)]
+    rows += [("few", 1.0, 1.0, base + datetime.timedelta(minutes=i)) for i in range(4)]
+    df = spark.createDataFrame(rows, "sensorId string, temperature double, humidity double, timestamp timestamp")
+    got = [(r["sensorId"], r["reading_count"], r["temperature"]) for r in stuck_sensors(df).collect()]
+    assert got == [("flat", 5, 20.0)]
