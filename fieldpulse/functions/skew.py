@@ -1,9 +1,10 @@
 """Hot-key detection and salting.
 
-A key is hot when it holds more than ``1 / parallelism`` of the rows: one task
-would then get more than its share of the work. At most ``parallelism`` keys
-can be hot, so the list is bounded by the cluster size, not by the data, and
-is small enough to embed in an expression.
+A key is hot when it holds more than ``1 / parallelism`` of the rows (one task
+would then get more than its share of the work), and at least
+``1 / MAX_HOT_KEYS`` of them. At most ``MAX_HOT_KEYS`` keys can pass both, so
+the list is bounded by a constant, not by the data or the cluster, and is
+small enough to embed in an expression.
 """
 
 from __future__ import annotations
@@ -14,14 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+MAX_HOT_KEYS = 256
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], parallelism: int | None = None) -> list[tuple]:
-    """Key tuples holding more than ``1 / parallelism`` of ``df``'s rows.
+    """Key tuples holding more than ``1 / min(parallelism, MAX_HOT_KEYS)`` of ``df``'s rows.
 
     Two distributed aggregations (rows per key, then their total); only keys
     above the threshold reach the driver, and there are at most
-    ``parallelism`` of them.
+    ``MAX_HOT_KEYS`` of them.
     """
-    parallelism = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    parallelism = min(parallelism or df.sparkSession.sparkContext.defaultParallelism, MAX_HOT_KEYS)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     if total == 0:

@@ -29,7 +29,7 @@ from fieldpulse.sources.tables import (
     table_at,
 )
 from fieldpulse.sources.topics import ZONE_TABLE, read_message_stream, read_zones, table_path
-from fieldpulse.operators import zones
+from fieldpulse.operators import validation, zones
 from fieldpulse.streaming import consolidation, landing, monitors
 from fieldpulse.streaming.sinks import await_all, drain_and_stop, read_latest_snapshot, start_table_sink
 
@@ -119,6 +119,15 @@ def zone_temperature_append(spark: SparkSession, data_dir: str, now: Now = None)
     return _run_average(spark, agg, "zone_temperature_append", data_dir, "append")
 
 
+def zone_humidity_append(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
+    """Per-zone one-minute average humidity, each window emitted once when closed."""
+    valid = validation.valid_readings(_stream(spark, data_dir, TEMPERATURE_HUMIDITY), now).select(
+        "sensorId", "temperature", "humidity", "timestamp"
+    )
+    agg = monitors.zone_average(zones.add_zone(valid, _registry(spark, data_dir)), measure="humidity")
+    return _run_average(spark, agg, "zone_humidity_append", data_dir, "append")
+
+
 def co2_sensor_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor one-minute average CO2 in complete mode."""
     return _run_average(spark, monitors.sensor_average(_stream(spark, data_dir, CO2), CO2), "co2_sensor_monitor", data_dir, "complete")

@@ -114,11 +114,14 @@ def start_console_sink(df: DataFrame, trigger: str | None, output_mode: str = "a
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for bounded queries to finish; raise the first failure."""
-    for query in queries:
+    """Wait for bounded queries to finish; on the first failure stop the rest and raise it."""
+    pending = list(queries)
+    for query in pending:
         query.awaitTermination()
         error = query.exception()
         if error is not None:
+            for other in pending:
+                other.stop()
             raise error
 
 

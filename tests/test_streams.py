@@ -97,10 +97,11 @@ def test_complete_streams_equal_batch(spark, sf001, stream_job, batch_job):
         ("co2_sensor_append", "avg_co2_by_sensor", "co2", 60),
         ("soil_moisture_append", "avg_soil_moisture_by_sensor", "soil", 60),
         ("sliding_message_count", "sliding_event_count", "event", 10),
+        ("zone_humidity_append", "avg_humidity_by_zone", "device", 60),
     ],
 )
 def test_append_streams_emit_closed_windows(spark, sf001, stream_job, batch_job, time_table, delay):
-    kwargs = {"now": NOW} if stream_job == "zone_temperature_append" else {}
+    kwargs = {"now": NOW} if stream_job in ("zone_temperature_append", "zone_humidity_append") else {}
     streamed = getattr(streams, stream_job)(spark, sf001, **kwargs)
     expected = getattr(batch, batch_job)(spark, sf001, **kwargs)
     if time_table == "device":
