@@ -93,7 +93,11 @@ def start_snapshot_sink(
 ) -> StreamingQuery:
     """Run an aggregate in complete mode, storing each refresh under ``path``.
 
-    Read the current result with ``read_latest_snapshot``.
+    Read the current result with ``read_latest_snapshot``. Every refresh adds
+    a full copy of the result (a 10-second cadence adds 8,640 a day) and none
+    is deleted here, so long-running complete-mode monitors belong on the
+    console sink or behind a retention job; append mode stores each window
+    once and is the choice for tables.
     """
     writer = (
         df.writeStream.outputMode("complete")
