@@ -110,7 +110,11 @@ def create_table(
 ) -> bool:
     """Create an empty table at ``path`` unless one exists; True if created.
 
-    Readers can then start before the first rows arrive. Existing tables are
+    Readers given the schema can then start before the first rows arrive.
+    The empty file that records the schema goes in the hidden ``_empty``
+    folder, which Spark's listings skip: a stream reader that lists the table
+    before its writer's first commit then finds no data file, and still
+    switches to the writer's commit log once it appears. Existing tables are
     never replaced or deleted.
     """
     if table_exists(spark, path, schema):
@@ -118,7 +122,7 @@ def create_table(
     writer = spark.createDataFrame([], schema).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path.rstrip('/')}/_empty")
     return True
 
 

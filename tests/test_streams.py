@@ -228,3 +228,21 @@ def test_console_sink_prints_each_batch(spark, scratch):
     query = start_console_sink(stream.select("value"), trigger=None)
     await_all([query])
     assert sum(p["numInputRows"] for p in query.recentProgress) == 1
+
+
+def test_reader_started_before_the_first_commit_reads_every_landed_row(spark, sf0001, scratch):
+    from fieldpulse.sources.topics import read_message_stream, read_zones
+    from fieldpulse.streaming.sinks import drain_and_stop
+
+    tables = landing.LandingTables(scratch)
+    merge = os.path.join(scratch, "merge")
+    from fieldpulse.sources.tables import create_table
+
+    create_table(spark, tables.raw, landing.raw_schema())
+    merge_q = consolidation.start_consolidation(spark, tables.raw, merge, "1 second", schema=READING_SCHEMA)
+    stream = read_message_stream(spark, os.path.join(sf0001, "th_messages.parquet"))
+    zones = read_zones(spark, os.path.join(sf0001, "sensor_zones.parquet"))
+    raw_q, quarantine_q = landing.start_landing(spark, stream, zones, tables, "1 second", NOW)
+    drain_and_stop([raw_q, quarantine_q, merge_q])
+    _same(consolidation.read_consolidated(spark, merge), landing.read_raw(spark, tables))
+    assert landing.read_raw(spark, tables).count() == batch.add_zone(spark, sf0001, now=NOW).count()
