@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from fieldpulse.functions.windows import flatten_window, window_of
 
-# Relative standard deviation of the approximate distinct count; the error
-# stays well inside 10% of the exact count.
-APPROX_DISTINCT_RSD = 0.02
+# Relative standard deviation of the approximate distinct count. At 0.01 the
+# sketch has 16,384 registers (about 13 KB per group), so even a group of a
+# handful of sensors rarely loses one to a register collision and estimates
+# stay within 10% of the exact count; 0.02 let small groups miss by two.
+APPROX_DISTINCT_RSD = 0.01
 
 
 def windowed(
