@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from fieldpulse.operators import validation, zones
@@ -91,9 +92,11 @@ def test_encoding_renders_utc_and_java_numbers(spark):
     ]
 
 
-def test_approx_active_sensors_within_ten_percent(spark, sf001):
-    exact = batch.active_sensors_by_zone(spark, sf001, NOW)
-    approx = batch.approx_active_sensors_by_zone(spark, sf001, NOW)
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_active_sensors_within_ten_percent(spark, sf001, sf01, folder):
+    data_dir = {"sf0.01": sf001, "sf0.1": sf01}[folder]
+    exact = batch.active_sensors_by_zone(spark, data_dir, NOW)
+    approx = batch.approx_active_sensors_by_zone(spark, data_dir, NOW)
     joined = exact.join(approx, ["windowStart", "zoneId"], "full_outer")
     assert joined.where(F.col("active_sensors").isNull() | F.col("approx_active_sensors").isNull()).count() == 0
     out_of_bounds = joined.where(
