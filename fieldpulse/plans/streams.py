@@ -30,7 +30,7 @@ from fieldpulse.sources.tables import (
 )
 from fieldpulse.sources.topics import ZONE_TABLE, read_message_stream, read_zones, table_path
 from fieldpulse.operators import validation, zones
-from fieldpulse.streaming import consolidation, landing, monitors
+from fieldpulse.streaming import consolidation, landing, monitors, pipeline
 from fieldpulse.streaming.sinks import await_all, drain_and_stop, read_latest_snapshot, start_table_sink
 
 Now = str | datetime | None
@@ -175,59 +175,36 @@ def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_all_streams(spark: SparkSession, data_dir: str, now: Now = None, refresh: str = "1 second") -> DataFrame:
-    """Run landing, consolidation, JSON export, three averages and the unmapped feed at once.
-
-    The queries run concurrently on ``refresh`` triggers. The temperature
-    topic is parsed by the landing queries only: the zone average, the
-    unmapped feed and consolidation tail the landed raw table. A reader of a
-    table starts once that table's writer has committed, so it finds the
-    sink's commit log and reads committed files only. When every input is
-    consumed (writers drained before their readers) all stop, and any failure
-    is raised. Returns one row per stream with the rows in its output table.
+    """Run the whole monitoring pipeline at once until every input is consumed.
+
+    Landing, consolidation, JSON export, three averages and the unmapped feed
+    run concurrently (``streaming.pipeline.start_monitoring``) on ``refresh``
+    triggers; once writers and then their readers have drained, all stop and
+    any failure is raised. Returns one row per stream with the rows in its
+    output table.
     """
-    base = job_dir(spark, "monitor_all_streams", data_dir)
-    tables = landing.LandingTables(base)
-    registry = _registry(spark, data_dir)
-    merge = table_at(base, MERGE_TABLE)
-    export = table_at(base, JSON_EXPORT)
-    outputs = {name: table_at(base, name) for name in ("zone_temperature", "co2_by_sensor", "soil_moisture_by_sensor", "unmapped_feed")}
-
-    raw_q, quarantine_q = landing.start_landing(spark, _stream(spark, data_dir, TEMPERATURE_HUMIDITY), registry, tables, refresh, now)
-    running = [
-        raw_q,
-        quarantine_q,
-        monitors.start_average(monitors.sensor_average(_stream(spark, data_dir, CO2), CO2), outputs["co2_by_sensor"], "complete", refresh),
-        monitors.start_average(
-            monitors.sensor_average(_stream(spark, data_dir, SOIL_MOISTURE), SOIL_MOISTURE),
-            outputs["soil_moisture_by_sensor"],
-            "complete",
-            refresh,
-        ),
-    ]
-    try:
-        raw_q.processAllAvailable()
-        zoned = monitors.read_zoned_stream(spark, tables.raw)
-        running.append(monitors.start_average(monitors.zone_average(zoned), outputs["zone_temperature"], "complete", refresh))
-        running.append(monitors.start_unmapped_feed(zones.unknown_zone(zoned), outputs["unmapped_feed"], refresh))
-        merge_q = consolidation.start_consolidation(spark, tables.raw, merge, refresh, schema=READING_SCHEMA)
-        running.append(merge_q)
-        merge_q.processAllAvailable()
-        running.append(consolidation.start_json_export(spark, merge, export, refresh))
-    except Exception:
-        for query in running:
-            query.stop()
-        raise
-    drain_and_stop(running)
+    tables = pipeline.MonitoringTables(job_dir(spark, "monitor_all_streams", data_dir))
+    started = pipeline.start_monitoring(
+        spark,
+        _stream(spark, data_dir, TEMPERATURE_HUMIDITY),
+        _stream(spark, data_dir, CO2),
+        _stream(spark, data_dir, SOIL_MOISTURE),
+        _registry(spark, data_dir),
+        tables,
+        pipeline.Cadence.every(refresh),
+        now,
+    )
+    drain_and_stop([started[name] for name in pipeline.STREAM_ORDER])
 
     counts = [
-        landing.read_raw(spark, tables).select(F.lit("raw_temperature_humidity_zone").alias("stream")),
-        landing.read_quarantine(spark, tables).select(F.lit("quarantine").alias("stream")),
-        consolidation.read_consolidated(spark, merge).select(F.lit(MERGE_TABLE).alias("stream")),
-        consolidation.read_json_export(spark, export).select(F.lit(JSON_EXPORT).alias("stream")),
+        landing.read_raw(spark, tables.landing).select(F.lit("raw_temperature_humidity_zone").alias("stream")),
+        landing.read_quarantine(spark, tables.landing).select(F.lit("quarantine").alias("stream")),
+        consolidation.read_consolidated(spark, tables.merge).select(F.lit(MERGE_TABLE).alias("stream")),
+        consolidation.read_json_export(spark, tables.export).select(F.lit(JSON_EXPORT).alias("stream")),
     ]
-    for name, path in outputs.items():
+    for name in tables.outputs:
         mode = "append" if name == "unmapped_feed" else "complete"
-        counts.append(_read_average(spark, path, mode).select(F.lit(name).alias("stream")))
+        counts.append(_read_average(spark, tables.output(name), mode).select(F.lit(name).alias("stream")))
     union = counts[0]
     for frame in counts[1:]:
         union = union.unionByName(frame)
