@@ -246,3 +246,37 @@ def test_reader_started_before_the_first_commit_reads_every_landed_row(spark, sf
     drain_and_stop([raw_q, quarantine_q, merge_q])
     _same(consolidation.read_consolidated(spark, merge), landing.read_raw(spark, tables))
     assert landing.read_raw(spark, tables).count() == batch.add_zone(spark, sf0001, now=NOW).count()
+
+
+def test_pipeline_stops_and_raises_when_one_stream_fails(spark, scratch):
+    from pyspark.errors import PySparkException
+
+    from fieldpulse.streaming import pipeline
+
+    when = datetime.datetime(2024, 1, 1, 0, 0, 1)
+    # Made-up topic dumps; the CO2 one holds a malformed message.
+    payloads = {
+        "th": ["s1,20.0,50.0,2024-01-01 00:00:00"],
+        "co2": ["s1,400.0,2024-01-01 00:00:00", "s1,not-a-number,2024-01-01 00:00:00"],
+        "soil": ["s1,30.0,2024-01-01 00:00:00"],
+    }
+    streams_by_topic = {}
+    for topic, values in payloads.items():
+        folder = os.path.join(scratch, topic)
+        rows = [(0, i, "s1", v, when) for i, v in enumerate(values)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(folder)
+        streams_by_topic[topic] = spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder)
+    zones = spark.createDataFrame([("s1", "z1")], "sensor_id string, zone_id string")
+    queries = pipeline.start_monitoring(
+        spark,
+        streams_by_topic["th"],
+        streams_by_topic["co2"],
+        streams_by_topic["soil"],
+        zones,
+        pipeline.MonitoringTables(os.path.join(scratch, "tables")),
+        pipeline.Cadence.every("1 second"),
+        NOW,
+    )
+    with pytest.raises(PySparkException, match="not-a-number"):
+        pipeline.run_monitoring(spark, queries)
+    assert not any(q.isActive for q in queries.values())
