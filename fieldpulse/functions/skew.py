@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldpulse.functions.cluster import parallelism as cores
+
 
 MAX_HOT_KEYS = 256
 
@@ -25,7 +27,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], parallelism: int | None = None)
     above the threshold reach the driver, and there are at most
     ``MAX_HOT_KEYS`` of them.
     """
-    parallelism = min(parallelism or df.sparkSession.sparkContext.defaultParallelism, MAX_HOT_KEYS)
+    parallelism = min(parallelism or cores(df.sparkSession), MAX_HOT_KEYS)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     if total == 0:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from fieldpulse.functions.cluster import application_id
+
 RAW_TABLE = "raw_temperature_humidity_zone"
 MERGE_TABLE = "temperature_humidity_zone_merge"
 QUARANTINE_TABLE = "quarantine_temperature_humidity"
@@ -66,7 +68,12 @@ def shared_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``; jobs never fall back to a machine-local
     folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
     return folder.rstrip("/")
@@ -80,7 +87,7 @@ def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
     a fresh folder.
     """
     digest = hashlib.sha1("\x00".join(keys).encode()).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
+    app = application_id(spark)
     return f"{shared_dir(spark)}/fieldpulse/{app}/{job}/{digest}"
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from fieldpulse.functions.cluster import parallelism, scan_partitions
 from fieldpulse.kinds import KINDS, SensorKind
 
 MESSAGE_SCHEMA = StructType(
@@ -54,8 +55,9 @@ def spread_partitions(df: DataFrame) -> DataFrame:
 
     The partition count comes from planning the scan; no job runs.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    target = parallelism(df.sparkSession)
+    partitions = scan_partitions(df)
+    return df.repartition(target) if partitions is not None and partitions < target else df
 
 
 def _stream_glob(path: str) -> str:
@@ -90,17 +92,17 @@ def read_message_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(_stream_glob(path))
     if spread and _under_partitioned(spark, path):
-        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+        stream = stream.repartition(parallelism(spark))
     return stream
 
 
 def _under_partitioned(spark: SparkSession, path: str) -> bool:
     """True when the files now at ``path`` scan into fewer partitions than cores."""
     try:
-        scan = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-        return scan.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+        partitions = scan_partitions(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
     except AnalysisException:
         return False
+    return partitions is not None and partitions < parallelism(spark)
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
