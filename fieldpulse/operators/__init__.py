@@ -1,0 +1 @@
+"""DataFrame operators: validation, zones, window aggregates, quality and latency reports."""

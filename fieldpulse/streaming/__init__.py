@@ -1,0 +1 @@
+"""Streaming queries: landing, consolidation, export, monitors and the monitoring pipeline."""
