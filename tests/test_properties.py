@@ -34,3 +34,23 @@ def test_rendered_times_parse_back_to_the_same_instant(spark, micros):
     back = parts.select("us", "text", F.unix_micros(device_time_from_parts(F.col("parts"))).alias("back")).collect()
     assert all(r["back"] == r["us"] for r in back), [r for r in back if r["back"] != r["us"]][:3]
     assert all(r["text"][:4].isdigit() and len(r["text"]) >= 21 for r in back)
+
+
+def _jdk_field_count(text: str) -> int:
+    """Fields as String.split(",") returns them: trailing empty fields dropped."""
+    if text == "":
+        return 1
+    parts = text.split(",")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return len(parts)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet="a, ", max_size=8), min_size=50, max_size=50))
+def test_field_count_matches_the_jdk_split(spark, texts):
+    from fieldpulse.functions.payload import field_count, payload_fields
+
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r["n"] for r in df.select(field_count(F.col("v"), payload_fields(F.col("v"))).alias("n")).collect()]
+    assert got == [_jdk_field_count(t) for t in texts]
