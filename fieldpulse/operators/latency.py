@@ -49,6 +49,21 @@ def delay_percentiles(delayed: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -
     )
 
 
+def delay_by_sensor_day(delayed: DataFrame) -> DataFrame:
+    """Per sensor and UTC day of device time: readings and the mean, spread and extremes of delay.
+
+    A mean that moves from day to day, or a wide spread, points at a device
+    clock drifting away from broker time.
+    """
+    return delayed.groupBy("sensorId", utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("reading_count"),
+        F.avg("delay_ms").alias("avg_delay_ms"),
+        F.stddev_samp("delay_ms").alias("stddev_delay_ms"),
+        F.min("delay_ms").alias("min_delay_ms"),
+        F.max("delay_ms").alias("max_delay_ms"),
+    )
+
+
 def late_by_zone_day(delayed: DataFrame, threshold_ms: float = 60_000.0) -> DataFrame:
     """Per zone and UTC day of device time: readings and those over ``threshold_ms`` late."""
     return delayed.groupBy("zoneId", utc_date(F.col("timestamp")).alias("day")).agg(

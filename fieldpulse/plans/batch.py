@@ -311,6 +311,12 @@ def arrival_delay_by_sensor(spark: SparkSession, data_dir: str, now: Now = None)
     return latency.delay_by_sensor(latency.with_delay(valid))
 
 
+def sensor_clock_drift(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
+    """Per sensor and UTC day: mean, spread and extremes of arrival delay."""
+    valid = validation.valid_readings(th_messages(spark, data_dir), now)
+    return latency.delay_by_sensor_day(latency.with_delay(valid))
+
+
 def arrival_delay_percentiles(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
     """Per zone: approximate p50, p90 and p99 arrival delay."""
     return latency.delay_percentiles(latency.with_delay(zoned_readings(spark, data_dir, now)))

@@ -387,6 +387,12 @@ SELECT sensorId, count(*) AS reading_count, min(delay_ms) AS min_delay_ms, avg(d
 FROM delayed GROUP BY sensorId
 """
 
+SENSOR_CLOCK_DRIFT = VALIDATED + _DELAY + """
+SELECT sensorId, CAST("timestamp" AS DATE) AS day, count(*) AS reading_count, avg(delay_ms) AS avg_delay_ms,
+       stddev_samp(delay_ms) AS stddev_delay_ms, min(delay_ms) AS min_delay_ms, max(delay_ms) AS max_delay_ms
+FROM delayed GROUP BY ALL
+"""
+
 LATE_READINGS_BY_ZONE_DAY = VALIDATED + _DELAY + """
 SELECT zoneId, CAST("timestamp" AS DATE) AS day, count(*) AS reading_count, count(*) FILTER (WHERE delay_ms > 60000) AS late_count
 FROM delayed GROUP BY ALL
@@ -437,4 +443,5 @@ BY_QUERY: dict[str, str] = {
     "ingest_reconciliation": INGEST_RECONCILIATION,
     "arrival_delay_by_sensor": ARRIVAL_DELAY_BY_SENSOR,
     "late_readings_by_zone_day": LATE_READINGS_BY_ZONE_DAY,
+    "sensor_clock_drift": SENSOR_CLOCK_DRIFT,
 }
