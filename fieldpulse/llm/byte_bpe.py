@@ -33,9 +33,9 @@ from fieldpulse.llm import text as T
 #: White space is spelled out, as ``\\s`` would take in some control characters too.
 _S = r"\t-\r \x85\xA0  -     　"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
-KNOWN_WORDS = 800_000  # words whose tokens a task remembers
+KNOWN_WORDS = 300_000  # words whose tokens a task remembers
 LONG_PART = 256  # bytes; longer parts are replayed one by one
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
 _NONE = np.int64(1 << 40)
 
 

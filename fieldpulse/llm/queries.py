@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.llm import byte_bpe, exact_dedup, importance, labelled, licenses, mixing, rule_ensemble, toxicity, warc
+from fieldpulse.llm import byte_bpe, exact_dedup, importance, jaccard_join, labelled, licenses, mixing, rule_ensemble, substring_dedup, toxicity, warc
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -60,20 +60,17 @@ def byte_bpe_ranks() -> bytes:
     return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
-def tokenize(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Number of tokens, and digests of the token ids and of the text decoded from them."""
-    return token_digests(read(spark, sf_dir, "documents"))
+def encode_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` as rows of doc_id, source, n_tokens and token_ids."""
+    keep = [c for c in ("doc_id", "source") if c in docs.columns]
+    encoded = byte_bpe.encode(docs, byte_bpe_ranks(), keep)
+    return encoded.select(*keep, (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    ranks = byte_bpe_ranks()
-    both = byte_bpe.decode(byte_bpe.encode(docs, ranks, ["doc_id"]), ranks)
-    return both.select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+def tokenize(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of tokens, and digests of the token ids and of the text decoded from them."""
+    both = byte_bpe.decode(encode_documents(read(spark, sf_dir, "documents").select("doc_id", "text")), byte_bpe_ranks())
+    return both.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,7 +83,16 @@ def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages in the shared checkpoint folder and read the archive back."""
-    shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
-    path = f"{shared}/pages-{uuid.uuid4()}"
+    path = f"{spark.sparkContext.getCheckpointDir()}/pages-{uuid.uuid4()}"
     warc.write_archive(warc.with_revisits(read(spark, sf_dir, "pages")), path)
     return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def link_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by sets of four-word shingles that overlap by 85 % or more."""
+    return jaccard_join.linked_groups(read(spark, sf_dir, "documents"), size=4, percent=85)
+
+
+def find_shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages that several documents share, and which of them go."""
+    return substring_dedup.shared_passages(read(spark, sf_dir, "documents"))

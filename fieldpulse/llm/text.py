@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 PIECE_BYTES = 1 << 21  # text handed to one call; a longer text comes alone
+PIECE_ROWS = 4096
 _BLOCK = 1 << 18  # bytes hashed at a time, so that the arrays stay in cache
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _ROW_SALT = np.uint64(0xD6E8FEB86659FD93)
@@ -152,7 +153,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
         _, at = utf8(batch.column(column))
         k = 0
         while k < len(batch):
-            stop = max(k + 1, int(np.searchsorted(at, at[k] + size, "right")) - 1)
+            stop = min(k + PIECE_ROWS, max(k + 1, int(np.searchsorted(at, at[k] + size, "right")) - 1))
             yield batch.slice(k, stop - k)
             k = stop
 
@@ -181,3 +182,23 @@ def add_columns(docs: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, np.nda
         return pa.RecordBatch.from_arrays([*(piece.column(c) for c in old), *(pa.array(values[c]) for c in new)], [*old, *new])
 
     return map_texts(docs.select(*dict.fromkeys([*old, "text"])), run, schema, size)
+
+
+def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Runs of rows with one value of ``key``, from batches that are sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = np.asarray(batch.column(key))
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(batch)]
+        if held and np.asarray(held[-1].column(key))[-1] != keys[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            held.append(batch.slice(a, b - a))
+            if b < len(batch):
+                yield pa.Table.from_batches(held)
+                held = []
+    if held:
+        yield pa.Table.from_batches(held)
