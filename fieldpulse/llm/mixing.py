@@ -10,8 +10,9 @@ and then blocks from the front. So documents are taken whole, but for one that
 is cut in each shard.
 
 Quotas come from one small table of words per source and bucket of documents.
-A source has shards by its share of all words, so that one with a third of the
-corpus is spread over a third of the shards. Only the last step moves documents.
+A source has shards by its share of all words, and the last step, the only one that
+moves documents, deals each source over thousands of buckets. So one with a third of
+the corpus is no single task's work.
 
 Defined cases: null and blank texts have size 0 and are never taken; a null
 source is a source of its own; rows that repeat a doc_id count separately; an
@@ -98,12 +99,13 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
     )
     cells = sized.groupBy("source_key", "_bucket").agg(F.sum("size").alias("words")).checkpoint()
     targets = source_targets(cells, weights, max_repeats)
-    shards = (
+    dealt = (
         cells.join(targets, "source_key")
         .withColumn("n_shards", F.ceil(F.least(SHARDS * F.col("source_size") / F.greatest("all_words", F.lit(1)), F.col("source_size") / SHARD_WORDS)))
-        .withColumn("n_shards", F.greatest("n_shards", F.lit(1)))
-        .withColumn("shard", F.floor(F.col("_bucket") * F.col("n_shards") / SHARDS))
-        .groupBy("source_key", "source_size", "target", "n_shards", "shard")
+        .withColumn("shard", F.floor(F.col("_bucket") * F.greatest("n_shards", F.lit(1)) / SHARDS))
+    )
+    shards = (
+        dealt.groupBy("source_key", "source_size", "target", "shard")
         .agg(F.sum("words").alias("shard_words"))
         .withColumn("blocks", F.when(F.col("shard_words") > 0, F.greatest(F.lit(1), F.round(F.col("shard_words") / BLOCK_WORDS))).otherwise(0).cast("long"))
     )
@@ -113,15 +115,16 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
         .withColumn("seats", F.round(F.sum("claim").over(Window.partitionBy())).cast("long"))
     )
     quotas = apportion(claims, [], "source_key", "claim", "seats").select("source_key", F.least("quota", max_repeats * F.col("source_blocks")).alias("seats"))
-    plan = apportion(shards.join(quotas, "source_key"), ["source_key"], "shard", "blocks", "seats").checkpoint()
-    sources = plan.select("source_key", "n_shards", "source_size", "target").distinct()
-    in_shard = Window.partitionBy("source_key", "shard").orderBy("_draw", "doc_id")
+    plan = apportion(shards.join(quotas, "source_key"), ["source_key"], "shard", "blocks", "seats").drop("seats")
+    # the buckets of a shard follow each other, so documents are only ordered within a bucket
+    in_shard = Window.partitionBy("source_key", "shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    places = dealt.select("source_key", "_bucket", "shard", (F.sum("words").over(in_shard) - F.col("words")).alias("_start"))
+    places = places.join(plan, ["source_key", "shard"]).drop("shard").checkpoint()
+    in_bucket = Window.partitionBy("source_key", "_bucket").orderBy("_draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     extra = F.round(F.col("quota") % F.col("blocks") * F.col("shard_words") / F.col("blocks"))
     return (
-        sized.join(sources, "source_key")
-        .withColumn("shard", F.floor(F.col("_bucket") * F.col("n_shards") / SHARDS))
-        .withColumn("_before", F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-        .join(plan.select("source_key", "shard", "quota", "blocks", "shard_words"), ["source_key", "shard"])
+        sized.join(places, ["source_key", "_bucket"])
+        .withColumn("_before", F.col("_start") + F.sum("size").over(in_bucket) - F.col("size"))
         .withColumn("copies", F.coalesce(F.floor(F.col("quota") / F.nullif("blocks", F.lit(0))), F.lit(0)).cast("long"))
         .withColumn("part", F.when(F.col("blocks") > 0, F.least("size", F.greatest(F.lit(0), extra - F.col("_before")))).otherwise(0).cast("long"))
         .withColumn("taken", F.col("copies") * F.col("size") + F.col("part"))
