@@ -20,32 +20,13 @@ NOW = "2025-06-01 00:00:00"
 
 
 def test_add_zone_exact_lookup(spark):
-    # A made-up registry: three sensors per zone.
-    registry = spark.createDataFrame(
-        [(f"sensor{i}", f"zona{(i - 1) // 3 + 1}") for i in range(1, 10)], "sensor_id string, zone_id string"
-    )
-    readings = spark.createDataFrame(
-        [
-            ("sensor1", 25.5, 60.5, datetime.datetime(2023, 10, 14, 10, 15)),
-            ("sensor4", 22.3, 58.9, datetime.datetime(2023, 10, 14, 10, 20)),
-            ("sensor7", 20.8, 50.2, datetime.datetime(2023, 10, 14, 10, 25)),
-            ("unknown_sensor", 19.5, 45.0, datetime.datetime(2023, 10, 14, 10, 30)),
-            ("SENSOR1", 1.0, 1.0, datetime.datetime(2023, 10, 14, 10, 30)),
-            ("sensor1 ", 1.0, 1.0, datetime.datetime(2023, 10, 14, 10, 30)),
-        ],
-        "sensorId string, temperature double, humidity double, timestamp timestamp",
-    )
+    # Made up for the test: ids that differ only by case, blanks or a prefix are different sensors.
+    registry = spark.createDataFrame([("barn", "east field"), ("barn-1", "west field"), ("Hut", "yard")], "sensor_id string, zone_id string")
+    expected = {"barn": "east field", "barn-1": "west field", "Hut": "yard", "hut": "unknown", "barn ": "unknown", "barn-": "unknown", "": "unknown", None: "unknown"}
+    readings = spark.createDataFrame([(k, float(n)) for n, k in enumerate(expected)], "sensorId string, temperature double")
     zoned = zones.add_zone(readings, registry)
-    assert zoned.columns == ["sensorId", "temperature", "humidity", "timestamp", "zoneId"]
-    got = {r["sensorId"]: r["zoneId"] for r in zoned.collect()}
-    assert got == {
-        "sensor1": "zona1",
-        "sensor4": "zona2",
-        "sensor7": "zona3",
-        "unknown_sensor": "unknown",
-        "SENSOR1": "unknown",
-        "sensor1 ": "unknown",
-    }
+    assert zoned.columns == ["sensorId", "temperature", "zoneId"]
+    assert {r["sensorId"]: r["zoneId"] for r in zoned.collect()} == expected
 
 
 def test_null_zone_is_unknown_and_rows_are_kept(spark):
