@@ -13,22 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldpulse.functions.lookup import DEFAULT_BROADCAST_ROWS, sized_broadcast
 from fieldpulse.functions.payload import strip_edges
 
 UNKNOWN_ZONE = "unknown"
 
 
-def zone_lookup(zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Registry rows as ``(_zone_sensor, _zone)``, broadcast when proven small."""
-    lookup = zones.select(F.col("sensor_id").alias("_zone_sensor"), F.col("zone_id").alias("_zone"))
-    return sized_broadcast(lookup, max_broadcast_rows)
+def zone_lookup(zones: DataFrame) -> DataFrame:
+    """Registry rows as ``(_zone_sensor, _zone)``; the planner broadcasts them if their bytes allow."""
+    return zones.select(F.col("sensor_id").alias("_zone_sensor"), F.col("zone_id").alias("_zone"))
 
 
 def add_zone(
     readings: DataFrame,
     zones: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     key: str = "sensorId",
 ) -> DataFrame:
     """Set ``zoneId`` from the registry; ``'unknown'`` when unmatched or null.
@@ -36,7 +33,7 @@ def add_zone(
     One output row per input row (registry ids are unique). An existing
     ``zoneId`` column is overwritten in place; otherwise it is appended.
     """
-    lookup = zone_lookup(zones, max_broadcast_rows)
+    lookup = zone_lookup(zones)
     joined = readings.join(lookup, readings[key] == lookup["_zone_sensor"], "left")
     zone = F.coalesce(F.col("_zone"), F.lit(UNKNOWN_ZONE)).alias("zoneId")
     if "zoneId" in readings.columns:
@@ -129,14 +126,13 @@ def registered_per_zone(zones: DataFrame) -> DataFrame:
     )
 
 
-def reporting_coverage(active: DataFrame, zones: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def reporting_coverage(active: DataFrame, zones: DataFrame) -> DataFrame:
     """Active sensors per zone and window against the zone's registered sensors.
 
     ``active`` has ``windowStart``, ``windowEnd``, ``zoneId`` and
-    ``active_sensors``; the per-zone registry counts are one row per zone and
-    are broadcast after a bounded count.
+    ``active_sensors``; the per-zone registry counts are one row per zone.
     """
-    registered = sized_broadcast(registered_per_zone(zones), max_broadcast_rows)
+    registered = registered_per_zone(zones)
     joined = active.join(registered, "zoneId", "inner")
     return joined.select(
         "windowStart",

@@ -173,13 +173,14 @@ def test_hot_keys_are_salted_and_cold_keys_are_not(spark):
 def test_zone_join_without_broadcast_gives_the_same_rows(spark, sf001):
     valid = validation.valid_readings(batch.th_messages(spark, sf001), NOW).select("sensorId", "temperature", "humidity", "timestamp")
     registry = batch.registry(spark, sf001)
-    broadcast = zones.add_zone(valid, registry)
-    shuffled = zones.add_zone(valid, registry, max_broadcast_rows=0)
+    zoned = lambda: zones.add_zone(valid, registry)
+    rows = lambda df: sorted(map(repr, df.collect()))  # as text, since NaN isn't equal to itself
+    broadcast = rows(zoned())
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = shuffled._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plan.split("AdaptiveSparkPlan")[-1] or "SortMergeJoin" in plan
-        assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+        shuffled = zoned()
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert rows(shuffled) == broadcast
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
