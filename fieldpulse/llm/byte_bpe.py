@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame
 
 from fieldpulse.llm import text as T
 
-#: White space is spelled out, as ``\\s`` would take in some control characters too.
-_S = r"\t-\r \x85\xA0  -     　"
+#: White space is spelled out, as ``\s`` would take in some control characters too.
+_S = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
 KNOWN_WORDS = 300_000  # words whose tokens a task remembers
 LONG_PART = 256  # bytes; longer parts are replayed one by one
