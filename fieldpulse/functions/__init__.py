@@ -1 +1 @@
-"""Column expressions: payload fields, Java numbers, device times, windows, lookups and skew."""
+"""Column expressions: payload fields, Java numbers, device times and windows."""

@@ -2,16 +2,15 @@
 
 The delay of a reading is its envelope (broker) time minus its device time, in
 milliseconds; it is negative when the device clock runs ahead. These reports
-size watermarks and show what a watermarked stream drops.
+help to choose watermarks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.payload import delay_ms, utc_date
-from fieldpulse.functions.windows import window_of
 
 # Relative accuracy of approximate percentiles: rank error at most n / 10000.
 PERCENTILE_ACCURACY = 10_000
@@ -70,74 +69,3 @@ def late_by_zone_day(delayed: DataFrame, threshold_ms: float = 60_000.0) -> Data
         F.count(F.lit(1)).alias("reading_count"),
         F.count(F.when(F.col("delay_ms") > threshold_ms, F.lit(1))).alias("late_count"),
     )
-
-
-def watermark_drops(
-    readings: DataFrame,
-    window_size: str = "1 minute",
-    delay: str = "1 minute",
-    trigger: str = "10 seconds",
-    keys: tuple[str, ...] = ("zoneId",),
-) -> DataFrame:
-    """Readings a watermarked windowed stream drops as too late, per window.
-
-    Arrival order is the envelope time, grouped into micro-batches of length
-    ``trigger``. A micro-batch runs with the watermark left by the ones before
-    it: the greatest device time seen so far minus ``delay``. A reading is
-    dropped when its window has ended at or before that watermark.
-
-    One pass over the readings reduces them to one row per (micro-batch,
-    window, keys) with counts and extremes, partially aggregated before the
-    shuffle. The watermark per micro-batch is a running maximum of the
-    per-batch latest event times (see ``_watermarks``). Both sides of the join
-    back are aggregates, so the planner (with adaptive execution's runtime
-    sizes) picks the join strategy.
-    """
-    batched = readings.select(
-        *keys,
-        "timestamp",
-        "envelope_time",
-        window_of("envelope_time", trigger).start.alias("batch_start"),
-    )
-    cells = batched.groupBy("batch_start", window_of("timestamp", window_size).alias("window"), *keys).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max("timestamp").alias("latest_event"),
-        F.min("envelope_time").alias("first_arrival"),
-        F.max("envelope_time").alias("last_arrival"),
-    )
-    marks = _watermarks(cells, delay)
-    dropped = cells.join(marks, "batch_start", "inner").where(F.col("window.end") <= F.col("watermark"))
-    grouped = dropped.groupBy("window", *keys).agg(
-        F.sum("readings").alias("dropped_count"),
-        F.min("first_arrival").alias("first_arrival"),
-        F.max("last_arrival").alias("last_arrival"),
-        F.max("watermark").alias("watermark_at_arrival"),
-    )
-    return grouped.select(
-        F.col("window.start").alias("windowStart"),
-        F.col("window.end").alias("windowEnd"),
-        *keys,
-        "dropped_count",
-        "first_arrival",
-        "last_arrival",
-        "watermark_at_arrival",
-    )
-
-
-def _watermarks(cells: DataFrame, delay: str) -> DataFrame:
-    """Watermark in force for each micro-batch: latest event time before it, minus ``delay``.
-
-    The running maximum is taken in two levels so no step orders all batches
-    in one task: within each UTC day of batch start (a window partitioned by
-    day), and across days from one maximum per day.
-    """
-    per_batch = cells.groupBy("batch_start").agg(F.max("latest_event").alias("batch_max"))
-    per_batch = per_batch.withColumn("_day", utc_date(F.col("batch_start")))
-    within_day = Window.partitionBy("_day").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_in_day = per_batch.select("batch_start", "_day", F.max("batch_max").over(within_day).alias("_day_so_far"))
-    per_day = per_batch.groupBy("_day").agg(F.max("batch_max").alias("_day_max"))
-    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    before_day = per_day.select("_day", F.max("_day_max").over(earlier_days).alias("_before_day"))
-    joined = earlier_in_day.join(before_day, "_day", "inner")
-    latest = F.greatest(F.col("_day_so_far"), F.col("_before_day"))
-    return joined.select("batch_start", (latest - F.expr(f"INTERVAL {delay}")).alias("watermark"))

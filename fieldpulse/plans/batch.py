@@ -327,15 +327,6 @@ def late_readings_by_zone_day(spark: SparkSession, data_dir: str, now: Now = Non
     return latency.late_by_zone_day(latency.with_delay(zoned_readings(spark, data_dir, now)))
 
 
-def late_rows_dropped(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
-    """Per window and zone, readings the zone temperature stream drops as late.
-
-    Models the append-mode zone monitor: one-minute windows of device time, a
-    one-minute watermark and ten-second micro-batches in arrival order.
-    """
-    return latency.watermark_drops(known_readings(spark, data_dir, now))
-
-
 # Wire ------------------------------------------------------------------------
 
 

@@ -28,7 +28,7 @@ from fieldpulse.sources.tables import (
     job_dir,
     table_at,
 )
-from fieldpulse.sources.topics import ZONE_TABLE, read_message_stream, read_zones, table_path
+from fieldpulse.sources.topics import ZONE_TABLE, read_message_stream, read_messages, read_zones, table_path
 from fieldpulse.operators import validation, zones
 from fieldpulse.streaming import consolidation, landing, monitors, pipeline
 from fieldpulse.streaming.sinks import await_all, drain_and_stop, read_latest_snapshot, start_table_sink
@@ -50,7 +50,7 @@ def _landing_tables(spark: SparkSession, data_dir: str, job: str) -> landing.Lan
 
 def land(spark: SparkSession, data_dir: str, tables: landing.LandingTables, now: Now = None) -> None:
     """Land the temperature/humidity topic into ``tables`` until it is consumed."""
-    await_all(landing.start_landing(spark, _stream(spark, data_dir, TEMPERATURE_HUMIDITY), _registry(spark, data_dir), tables, None, now))
+    landing.land_available(spark, _stream(spark, data_dir, TEMPERATURE_HUMIDITY), _registry(spark, data_dir), tables, now)
 
 
 def land_raw_readings(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
@@ -63,15 +63,15 @@ def land_raw_readings(spark: SparkSession, data_dir: str, now: Now = None) -> Da
     return landing.read_raw(spark, tables)
 
 
-def backfill_raw_readings(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
-    """Backfill the raw and quarantine tables from the whole topic dump.
+def backfill_raw_readings(spark: SparkSession, data_dir: str, now: Now = None, tables: landing.LandingTables | None = None) -> DataFrame:
+    """Backfill the raw and quarantine tables from the whole topic dump, read as a batch.
 
-    The dump is read once to its end through the landing checkpoints, so a
-    rerun, or a run after the live stream landed the same files, adds nothing.
+    Records that were landed before, by a stream or a backfill, are left out.
     Returns the raw table's content.
     """
-    tables = _landing_tables(spark, data_dir, "backfill_raw_readings")
-    land(spark, data_dir, tables, now)
+    tables = tables or _landing_tables(spark, data_dir, "backfill_raw_readings")
+    messages = read_messages(spark, table_path(data_dir, TEMPERATURE_HUMIDITY.table))
+    landing.backfill(spark, messages, _registry(spark, data_dir), tables, now)
     return landing.read_raw(spark, tables)
 
 
@@ -79,14 +79,14 @@ def _consolidated(spark: SparkSession, data_dir: str, job: str, now: Now = None)
     tables = _landing_tables(spark, data_dir, job)
     land(spark, data_dir, tables, now)
     merge = table_at(tables.base, MERGE_TABLE)
-    await_all([consolidation.start_consolidation(spark, tables.raw, merge, trigger=None, schema=READING_SCHEMA)])
+    await_all([consolidation.start_consolidation(spark, tables.raw, merge, trigger=None)])
     return tables, merge
 
 
 def consolidate_readings(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
     """Copy landed raw rows into the table partitioned by zone and sensor."""
-    _, merge = _consolidated(spark, data_dir, "consolidate_readings", now)
-    return consolidation.read_consolidated(spark, merge)
+    tables, merge = _consolidated(spark, data_dir, "consolidate_readings", now)
+    return consolidation.read_consolidated(spark, merge, consolidation.current_schema(spark, tables.raw))
 
 
 def export_readings_json(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
@@ -119,6 +119,17 @@ def zone_temperature_append(spark: SparkSession, data_dir: str, now: Now = None)
     return _run_average(spark, agg, "zone_temperature_append", data_dir, "append")
 
 
+def late_rows_dropped(spark: SparkSession, data_dir: str, dump: str, path: str, now: Now = None) -> DataFrame:
+    """Readings that the append-mode zone average drops as late, per window and zone.
+
+    Replays ``dump``, a folder of temperature/humidity message files, one file per
+    micro-batch in the order they were written. ``path`` is a new folder for the
+    stream's output.
+    """
+    stream = read_message_stream(spark, dump, max_files_per_trigger=1)
+    return monitors.late_rows_dropped(spark, stream, read_messages(spark, dump), _registry(spark, data_dir), path, now)
+
+
 def zone_humidity_append(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
     """Per-zone one-minute average humidity, each window emitted once when closed."""
     valid = validation.valid_readings(_stream(spark, data_dir, TEMPERATURE_HUMIDITY), now).select(

@@ -18,6 +18,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from fieldpulse.functions.cluster import application_id
 
 RAW_TABLE = "raw_temperature_humidity_zone"
+CHECKED_TABLE = "checked_temperature_humidity"
+BACKFILL_TABLE = "backfilled_temperature_humidity"
 MERGE_TABLE = "temperature_humidity_zone_merge"
 QUARANTINE_TABLE = "quarantine_temperature_humidity"
 JSON_EXPORT = "temperature_humidity_zone_json"
@@ -45,11 +47,9 @@ QUARANTINE_SCHEMA = StructType(
 
 DEFAULT_PARTITIONS = ("zoneId", "sensorId")
 
-# Longest partition value, in bytes, kept verbatim in a folder name. File
-# systems cap a path component at 255 bytes and Spark may escape a character
-# to three, so longer values are stored under a short folder key and carried
-# whole in a companion data column.
-MAX_FOLDER_VALUE = 80
+# Files that one micro-batch of a stream takes at most. At 128 MB a file this is
+# some 128 GB, so a failure repeats that much and not the whole backlog.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def table_at(base: str, name: str) -> str:
@@ -91,15 +91,22 @@ def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
     return f"{shared_dir(spark)}/fieldpulse/{app}/{job}/{digest}"
 
 
-def table_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
+def table_exists(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> bool:
     """True when a table folder exists at ``path``."""
     try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
+        spark.read.schema(schema).format(fmt).load(path).limit(0).collect()
         return True
     except AnalysisException:
         return False
 
 
+def read_table_stream(
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", max_files: int = MAX_FILES_PER_TRIGGER
+) -> DataFrame:
+    """A file table as a stream of its new rows, at most ``max_files`` files per micro-batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).format(fmt).load(path)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a batch write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     try:
@@ -114,6 +121,7 @@ def create_table(
     path: str,
     schema: StructType,
     partition_by: tuple[str, ...] = (),
+    fmt: str = "parquet",
 ) -> bool:
     """Create an empty table at ``path`` unless one exists; True if created.
 
@@ -124,64 +132,58 @@ def create_table(
     switches to the writer's commit log once it appears. Existing tables are
     never replaced or deleted.
     """
-    if table_exists(spark, path, schema):
+    if table_exists(spark, path, schema, fmt):
         return False
-    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+    writer = spark.createDataFrame([], schema).write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/_empty")
+    writer.save(f"{path.rstrip('/')}/_empty")
     return True
 
 
 def folder_key(value: Column) -> Column:
-    """A path-safe partition value: the value itself, or a short stable key.
+    """The folder name of a partition value: its first 40 characters, ``~`` and a 64-bit hash.
 
-    Values longer than ``MAX_FOLDER_VALUE`` bytes become a 40-character prefix,
-    ``~`` and a 64-bit hash, which keeps folders unique per value.
+    File systems cap a folder name at 255 bytes and ids may be longer, so every
+    value gets a name by this one rule; the table keeps the exact value as data.
     """
-    return F.when(
-        F.octet_length(value) <= MAX_FOLDER_VALUE,
-        value,
-    ).otherwise(F.concat(F.substring(value, 1, 40), F.lit("~"), F.lower(F.hex(F.xxhash64(value)))))
+    return F.concat(F.substring(value, 1, 40), F.lit("~"), F.lower(F.hex(F.xxhash64(value))))
 
 
-def full_value_column(key: str) -> str:
-    """Name of the data column that carries a long partition value whole."""
+def exact_value_column(key: str) -> str:
+    """Name of the data column that holds a partition value exactly."""
     return f"{key}__value"
 
 
 def to_partitioned_layout(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Prepare rows for a table partitioned by ``keys``.
-
-    Each key column becomes its folder key; a companion column keeps the exact
-    value when the folder key had to shorten it (null otherwise).
-    """
-    out = df
-    for key in keys:
-        out = out.withColumn(full_value_column(key), F.when(F.octet_length(F.col(key)) > MAX_FOLDER_VALUE, F.col(key)))
-        out = out.withColumn(key, folder_key(F.col(key)))
-    return out
+    """Rows for a table partitioned by ``keys``: exact values as data, folder names as keys."""
+    exact = {exact_value_column(k): F.col(k) for k in keys}
+    return df.withColumns(exact).withColumns({k: folder_key(F.col(k)) for k in keys})
 
 
 def layout_schema(schema: StructType, keys: tuple[str, ...]) -> StructType:
-    """Schema of a partitioned table: data columns, companions, then the keys."""
+    """Schema of a partitioned table: data columns, exact key values, then the folder keys."""
     data = [f for f in schema.fields if f.name not in keys]
-    companions = [StructField(full_value_column(k), StringType()) for k in keys]
+    exact = [StructField(exact_value_column(k), StringType()) for k in keys]
     parts = [StructField(k, StringType()) for k in keys]
-    return StructType(data + companions + parts)
-
+    return StructType(data + exact + parts)
 
-def from_partitioned_layout(df: DataFrame, schema: StructType, keys: tuple[str, ...]) -> DataFrame:
-    """Restore exact key values from a partitioned table and order columns.
 
-    Partition values are read as strings (the schema says so), so an id like
-    ``007`` stays ``007``.
+def read_partitioned(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    keys: tuple[str, ...],
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    only: dict[str, str] | None = None,
+) -> DataFrame:
+    """A table written with ``to_partitioned_layout``, in ``schema``'s columns with exact key values.
+
+    ``only`` maps keys to the one value wanted (``{"sensorId": "dev-1"}``); just the
+    folders of these values are opened.
     """
-    restored = {k: F.coalesce(F.col(full_value_column(k)), F.col(k)).alias(k) for k in keys}
-    return df.select(*[restored.get(f.name, F.col(f.name)) for f in schema.fields])
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: StructType, keys: tuple[str, ...], fmt: str = "parquet") -> DataFrame:
-    """A table written with ``to_partitioned_layout``, in ``schema``'s columns."""
-    stored = spark.read.schema(layout_schema(schema, keys)).format(fmt).load(path)
-    return from_partitioned_layout(stored, schema, keys)
+    stored = spark.read.schema(layout_schema(schema, keys)).options(**(options or {})).format(fmt).load(path)
+    for key, value in (only or {}).items():
+        stored = stored.where((F.col(key) == folder_key(F.lit(value))) & (F.col(exact_value_column(key)) == value))
+    return stored.select(*[F.col(exact_value_column(f.name)).alias(f.name) if f.name in keys else f.name for f in schema.fields])

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from fieldpulse.functions.cluster import parallelism, scan_partitions
 from fieldpulse.kinds import KINDS, SensorKind
+from fieldpulse.sources.tables import MAX_FILES_PER_TRIGGER
 
 MESSAGE_SCHEMA = StructType(
     [
@@ -31,6 +31,9 @@ ZONE_SCHEMA = StructType([StructField("sensor_id", StringType()), StructField("z
 
 ZONE_TABLE = "sensor_zones"
 
+# Records that one micro-batch takes from a Kafka topic at most.
+MAX_OFFSETS_PER_TRIGGER = 100_000_000
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Path of a table stored as ``<data_dir>/<table>.parquet`` (file or folder)."""
@@ -76,38 +79,33 @@ def _stream_glob(path: str) -> str:
 def read_message_stream(
     spark: SparkSession,
     path: str,
-    max_files_per_trigger: int | None = None,
-    spread: bool = True,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+    partitions: int | None = None,
 ) -> DataFrame:
     """A topic dump (file or folder of Parquet files) as a message stream.
 
-    New files appearing under a folder are picked up by later micro-batches;
-    the source records the files it has read in the query's checkpoint. With
-    ``spread``, when the files present at start scan into fewer partitions
-    than the cluster has cores, each micro-batch is dealt round-robin over
-    the cores before parsing, as ``read_messages`` does for batch reads.
+    New files appearing under a folder are picked up by later micro-batches,
+    which take ``max_files_per_trigger`` files each; the source records the files
+    it has read in the query's checkpoint. Files with a single row group can't be
+    split by the scan; for these, ``partitions`` deals each micro-batch round-robin
+    over that many tasks before parsing.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(_stream_glob(path))
-    if spread and _under_partitioned(spark, path):
-        stream = stream.repartition(parallelism(spark))
-    return stream
-
-
-def _under_partitioned(spark: SparkSession, path: str) -> bool:
-    """True when the files now at ``path`` scan into fewer partitions than cores."""
-    try:
-        partitions = scan_partitions(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
-    except AnalysisException:
-        return False
-    return partitions is not None and partitions < parallelism(spark)
+    return stream.repartition(partitions) if partitions else stream
 
 
-def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
+def read_kafka_stream(
+    spark: SparkSession,
+    bootstrap: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int = MAX_OFFSETS_PER_TRIGGER,
+) -> DataFrame:
     """A Kafka topic as a message stream with the same columns as the dumps.
 
+    A micro-batch takes at most ``max_offsets_per_trigger`` records.
+
     Needs the Kafka connector on the classpath; the file-based readers above
     are the offline equivalent.
     """
@@ -116,6 +114,7 @@ def read_kafka_stream(spark: SparkSession, bootstrap: str, topic: str, starting_
         .option("kafka.bootstrap.servers", bootstrap)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         .load()
     )
     return raw.select(

@@ -1,6 +1,6 @@
 """Wire format: decoding broker envelopes and encoding readings as messages.
 
-Payloads are ``sensorId,temperature,humidity,time`` text. Encoding renders
+Payloads are text: the sensor id, its measurements and the time. Encoding renders
 numbers with Java's shortest round-trip form (``23.5``, ``1.0E7``, ``NaN``)
 and the time as ``yyyy-MM-dd HH:mm:ss.f`` in UTC, so validating an encoded
 message returns the same reading.
@@ -32,9 +32,9 @@ def encode_readings(readings: DataFrame, kind: SensorKind = TEMPERATURE_HUMIDITY
 
     Keying by sensor spreads sensors over broker partitions while keeping each
     sensor's messages in order. The result can feed a Kafka or file sink.
+    Readers of CO2 and soil messages take the time of the broker's envelope, not
+    the one in the payload.
     """
-    if not kind.time_from_payload:
-        raise ValueError(f"kind {kind.topic} takes its time from the envelope; only payload-timed kinds encode")
     parts = [F.col("sensorId")]
     parts += [F.col(m).cast("string") for m in kind.measures]
     parts.append(utc_text(F.col("timestamp")))

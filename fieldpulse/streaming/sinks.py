@@ -8,6 +8,7 @@ or ``None`` to process what is available now and stop (backfills, tests).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,10 @@ UNMAPPED_TRIGGER = "20 seconds"
 SLIDING_COUNT_TRIGGER = "30 seconds"
 EXPORT_TRIGGER = "10 seconds"
 
+# Refreshes of a complete-mode result that are kept. A reader has until the third
+# refresh after the one it reads.
+SNAPSHOTS_KEPT = 3
+
 
 def _with_trigger(writer, trigger: str | None):
     if trigger is None:
@@ -59,29 +64,31 @@ def start_table_sink(
 
 
 def snapshot_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores each batch as ``<path>/batch_id=<id>``.
+    """A ``foreachBatch`` function that stores the newest results under ``path``.
 
-    Used for complete-mode results, where every micro-batch carries the whole
-    current answer. A retried batch whose folder is already committed is
-    skipped; an attempt that died before committing left no data files, so
-    the retry writes into the same folder. Nothing is deleted. The write is
-    distributed; only the call runs on the driver.
+    Used for complete mode, where every micro-batch carries the whole current
+    answer. Each writer has a folder of its own with ``SNAPSHOTS_KEPT`` slots that
+    it fills in turn, so it only overwrites what it wrote itself. What an attempt
+    left behind that died while writing has no success marker, and readers skip it.
     """
+    own = f"{path.rstrip('/')}/run=r{uuid.uuid4().hex}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path.rstrip('/')}/batch_id={batch_id}"
-        if is_committed(batch.sparkSession, target):
-            return
-        batch.write.mode("append").format(fmt).save(target)
+        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        numbered.write.mode("overwrite").format(fmt).save(f"{own}/slot={batch_id % SNAPSHOTS_KEPT}")
 
     return write
 
 
-def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def read_latest_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The newest complete-mode result stored by ``snapshot_writer``."""
-    stored = spark.read.parquet(path)
-    latest = stored.agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") == latest).drop("batch_id")
+    stored = spark.read.option("ignoreMissingFiles", True).format(fmt).load(path)
+    slots = stored.groupBy("run", "slot").agg(F.max("batch_id").alias("batch_id")).orderBy(F.desc("batch_id"), "run")
+    for slot in slots.toLocalIterator():
+        folder = f"{path.rstrip('/')}/run={slot['run']}/slot={slot['slot']}"
+        if is_committed(spark, folder):
+            return spark.read.format(fmt).load(folder).drop("batch_id")
+    return stored.where(F.lit(False)).drop("run", "slot", "batch_id")
 
 
 def start_snapshot_sink(
@@ -93,11 +100,8 @@ def start_snapshot_sink(
 ) -> StreamingQuery:
     """Run an aggregate in complete mode, storing each refresh under ``path``.
 
-    Read the current result with ``read_latest_snapshot``. Every refresh adds
-    a full copy of the result (a 10-second cadence adds 8,640 a day) and none
-    is deleted here, so long-running complete-mode monitors belong on the
-    console sink or behind a retention job; append mode stores each window
-    once and is the choice for tables.
+    Read the current result with ``read_latest_snapshot``. The last few refreshes
+    are kept, and those of earlier runs of the query.
     """
     writer = (
         df.writeStream.outputMode("complete")

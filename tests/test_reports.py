@@ -6,7 +6,6 @@ import datetime
 import math
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,26 +106,6 @@ def test_delay_percentiles_are_within_rank_tolerance(spark, sf001):
             assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1
 
 
-def test_late_rows_dropped_matches_brute_force(spark, sf0001):
-    readings = batch.known_readings(spark, sf0001, NOW).select("zoneId", "timestamp", "envelope_time").toPandas()
-    result = batch.late_rows_dropped(spark, sf0001, NOW).toPandas()
-    ten_s, minute = pd.Timedelta(seconds=10), pd.Timedelta(minutes=1)
-    readings["batch"] = readings["envelope_time"].dt.floor(ten_s)
-    batch_max = readings.groupby("batch")["timestamp"].max().sort_index()
-    expected: dict[tuple, int] = {}
-    for _, row in readings.iterrows():
-        earlier = batch_max[batch_max.index < row["batch"]]
-        if earlier.empty:
-            continue
-        watermark = earlier.max() - minute
-        window_end = row["timestamp"].floor(minute) + minute
-        if window_end <= watermark:
-            key = (window_end - minute, row["zoneId"])
-            expected[key] = expected.get(key, 0) + 1
-    got = {(r.windowStart, r.zoneId): r.dropped_count for r in result.itertuples()}
-    assert got == expected
-
-
 def test_validation_plan_splits_once_and_stays_in_the_jvm(spark, sf001):
     df = batch.split_invalid_readings(spark, sf001, NOW)
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -154,22 +133,6 @@ def test_messages_schema_is_fixed():
     assert [f.name for f in MESSAGE_SCHEMA.fields] == ["msg_partition", "msg_offset", "msg_key", "value", "timestamp"]
 
 
-def test_hot_keys_are_salted_and_cold_keys_are_not(spark):
-    from fieldpulse.functions.skew import hot_keys, salt
-
-    # Made-up keys: one holds 40% of the rows, fifty share the rest.
-    df = spark.range(1000).select(
-        F.when(F.col("id") < 400, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"),
-        "id",
-    )
-    hot = hot_keys(df, ["k"], parallelism=8)
-    assert hot == [("hot",)]
-    buckets = df.select("k", salt(["k"], hot, 4, ["id"]).alias("s")).groupBy("k").agg(F.countDistinct("s").alias("n"))
-    got = {r["k"]: r["n"] for r in buckets.collect()}
-    assert got.pop("hot") == 4
-    assert set(got.values()) == {1}
-
-
 def test_zone_join_without_broadcast_gives_the_same_rows(spark, sf001):
     valid = validation.valid_readings(batch.th_messages(spark, sf001), NOW).select("sensorId", "temperature", "humidity", "timestamp")
     registry = batch.registry(spark, sf001)

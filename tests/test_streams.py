@@ -138,7 +138,7 @@ def test_all_monitors_run_together(spark, sf0001):
 
 
 def _late_data_files(spark, folder):
-    """Five one-row-batch files with rising event times (made up for the test)."""
+    """Five files, each a micro-batch, two of them late (made up for the test)."""
     times = [["00:00:10", "00:00:20"], ["00:05:00"], ["00:00:30"], ["00:05:10"], ["00:00:40"]]
     for i, batch_times in enumerate(times):
         rows = [
@@ -155,7 +155,7 @@ def _late_counts(spark, scratch, output_mode):
     _late_data_files(spark, source)
     stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source + "/part*")
     zones = spark.createDataFrame([("s1", "z1")], "sensor_id string, zone_id string")
-    readings = landing.landing_frames(stream, zones, NOW)[0].withWatermark("timestamp", "1 minute")
+    readings = landing.raw_rows(landing.check_messages(stream, NOW), zones).withWatermark("timestamp", "1 minute")
     out = os.path.join(scratch, "out")
     await_all([monitors.start_average(tumbling_count(readings, "timestamp", "1 minute"), out, output_mode, trigger=None)])
     result = read_latest_snapshot(spark, out) if output_mode == "complete" else spark.read.parquet(out)
@@ -206,16 +206,84 @@ def test_rate_events_counted_in_sliding_windows(spark, scratch):
     assert any(r["eventCount"] == 600 for r in rows)
 
 
-def test_snapshot_batches_are_kept_and_a_retry_adds_nothing(spark, scratch):
-    from fieldpulse.streaming.sinks import snapshot_writer
+def test_snapshots_reuse_their_slots_and_unfinished_ones_are_skipped(spark, scratch):
+    from fieldpulse.streaming.sinks import SNAPSHOTS_KEPT, snapshot_writer
 
     path = os.path.join(scratch, "snap")
     write = snapshot_writer(path)
-    write(spark.range(3).toDF("n"), 0)
-    write(spark.range(5).toDF("n"), 1)
-    write(spark.range(5).toDF("n"), 1)
+    for batch_id in range(10):
+        write(spark.range(batch_id + 1).toDF("n"), batch_id)
+    assert read_latest_snapshot(spark, path).count() == 10
+    assert read_latest_snapshot(spark, path).columns == ["n"]
+    assert spark.read.parquet(path).select("run", "slot").distinct().count() == SNAPSHOTS_KEPT
+    # A writer that died on batch 10 left files but no success marker; then the batch is retried.
+    spark.range(7).selectExpr("id as n", "10L as batch_id").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/run=died/slot=1")
+    assert read_latest_snapshot(spark, path).count() == 10
+    snapshot_writer(path)(spark.range(5).toDF("n"), 10)
     assert read_latest_snapshot(spark, path).count() == 5
-    assert spark.read.parquet(path).where("batch_id = 0").count() == 3
+
+
+def test_late_rows_report_counts_what_the_stream_dropped(spark, scratch):
+    source = os.path.join(scratch, "src")
+    _late_data_files(spark, source)
+    spark.createDataFrame([("s1", "z1")], "sensor_id string, zone_id string").write.parquet(os.path.join(scratch, "sensor_zones.parquet"))
+    late = streams.late_rows_dropped(spark, scratch, source + "/part*", os.path.join(scratch, "out"), NOW).collect()
+    assert [(r["windowStart"].strftime("%H:%M"), r["zoneId"], r["reading_count"], r["dropped_count"]) for r in late] == [("00:00", "z1", 4, 1)]
+
+
+def _made_up_feed(spark, folder, payloads, files=1):
+    """Write made-up messages as a topic dump; returns its path."""
+    when = datetime.datetime(2024, 1, 1, 0, 0, 1)
+    rows = [(0, i, "s1", v, when) for i, v in enumerate(payloads)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(files).write.parquet(folder)
+    return folder
+
+
+def test_messages_near_the_current_time_land_in_exactly_one_table(spark, scratch):
+    now = datetime.datetime.now(datetime.timezone.utc)
+    times = [now + datetime.timedelta(milliseconds=50 * k) for k in range(-20, 600)]
+    feed = _made_up_feed(spark, os.path.join(scratch, "feed"), [f"s{k},1.0,2.0,{t:%Y-%m-%d %H:%M:%S.%f}" for k, t in enumerate(times)])
+    zones = spark.createDataFrame([("s1", "z1")], "sensor_id string, zone_id string")
+    tables = landing.LandingTables(os.path.join(scratch, "tables"))
+    landing.land_available(spark, spark.readStream.schema(MESSAGE_SCHEMA).parquet(feed), zones, tables)
+    valid = [r["sensorId"] for r in landing.read_raw(spark, tables).collect()]
+    invalid = [r["value"].split(",")[0] for r in landing.read_quarantine(spark, tables).collect()]
+    assert valid and invalid
+    assert sorted(valid + invalid) == sorted(f"s{k}" for k in range(len(times)))
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_many_files_land_in_several_batches_in_any_format(spark, sf0001, scratch, fmt):
+    from fieldpulse.sources.topics import read_message_stream, read_zones
+
+    files = os.path.join(scratch, "files")
+    spark.read.parquet(os.path.join(sf0001, "th_messages.parquet")).repartition(12).write.parquet(files)
+    tables = landing.LandingTables(os.path.join(scratch, "tables"), fmt)
+    registry = read_zones(spark, os.path.join(sf0001, "sensor_zones.parquet"))
+    landing.land_available(spark, read_message_stream(spark, files, max_files_per_trigger=4), registry, tables, NOW)
+    assert len([f for f in os.listdir(f"{tables.checked}_chk/commits") if f.isdigit()]) >= 3
+    _same(landing.read_raw(spark, tables), batch.add_zone(spark, sf0001, now=NOW))
+    _same(landing.read_quarantine(spark, tables), batch.split_invalid_readings(spark, sf0001, now=NOW))
+
+
+def test_backfill_adds_nothing_to_what_a_stream_landed(spark, sf0001, scratch):
+    tables = landing.LandingTables(scratch)
+    streams.land(spark, sf0001, tables, NOW)
+    _same(streams.backfill_raw_readings(spark, sf0001, NOW, tables), batch.add_zone(spark, sf0001, now=NOW))
+    _same(landing.read_quarantine(spark, tables), batch.split_invalid_readings(spark, sf0001, now=NOW))
+
+
+def test_reading_one_sensor_opens_only_its_files(spark, sf001):
+    merged = streams.consolidate_readings(spark, sf001, now=NOW)
+    path = merged.inputFiles()[0].split("/zoneId=")[0].removeprefix("file://")
+    longest = merged.where("zoneId <> 'unknown'").orderBy(F.length("sensorId").desc()).first()
+    for wanted in (longest, merged.where("sensorId <> zoneId").first()):
+        only = {k: wanted[k] for k in ("zoneId", "sensorId")}
+        one = consolidation.read_consolidated(spark, path, only=only)
+        _same(one, merged.where((F.col("zoneId") == only["zoneId"]) & (F.col("sensorId") == only["sensorId"])))
+        plan = one._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: []" not in plan and "PartitionFilters: [" in plan
+        assert len({f.rsplit("/", 1)[0] for f in one.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}) == 1
 
 
 def test_console_sink_prints_each_batch(spark, scratch):
@@ -242,8 +310,8 @@ def test_reader_started_before_the_first_commit_reads_every_landed_row(spark, sf
     merge_q = consolidation.start_consolidation(spark, tables.raw, merge, "1 second", schema=READING_SCHEMA)
     stream = read_message_stream(spark, os.path.join(sf0001, "th_messages.parquet"))
     zones = read_zones(spark, os.path.join(sf0001, "sensor_zones.parquet"))
-    raw_q, quarantine_q = landing.start_landing(spark, stream, zones, tables, "1 second", NOW)
-    drain_and_stop([raw_q, quarantine_q, merge_q])
+    landing_queries = landing.start_landing(spark, stream, zones, tables, "1 second", NOW)
+    drain_and_stop([*landing_queries, merge_q])
     _same(consolidation.read_consolidated(spark, merge), landing.read_raw(spark, tables))
     assert landing.read_raw(spark, tables).count() == batch.add_zone(spark, sf0001, now=NOW).count()
 
