@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from fieldpulse.functions.windows import flatten_window, window_of
 
-# Relative standard deviation of the approximate distinct count. At 0.01 the
-# sketch has 16,384 registers (about 13 KB per group), so even a group of a
-# handful of sensors rarely loses one to a register collision and estimates
-# stay within 10% of the exact count; 0.02 let small groups miss by two.
-APPROX_DISTINCT_RSD = 0.01
+# Binary logarithm of the sketch size of approximate distinct counts: a standard
+# error of 1.6 %, and nearly exact counts up to some hundred sensors. A sketch grows
+# with its group, so those of small groups stay small.
+SKETCH_LOG_SIZE = 12
 
 
 def windowed(
@@ -79,15 +78,10 @@ def active_sensors(known: DataFrame, size: str = "1 hour") -> DataFrame:
     return flatten_window(counted)
 
 
-def approx_active_sensors(known: DataFrame, size: str = "1 hour", rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reporting sensors per zone and window."""
-    return windowed(
-        known,
-        "timestamp",
-        size,
-        ["zoneId"],
-        [F.approx_count_distinct("sensorId", rsd).alias("approx_active_sensors")],
-    )
+def approx_active_sensors(known: DataFrame, size: str = "1 hour") -> DataFrame:
+    """HyperLogLog estimate of distinct reporting sensors per zone and window."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("sensorId", SKETCH_LOG_SIZE))
+    return windowed(known, "timestamp", size, ["zoneId"], [estimate.alias("approx_active_sensors")])
 
 
 def shift_event_time(messages: DataFrame, delay: str = "5 seconds", id_col: str = "msg_offset") -> DataFrame:

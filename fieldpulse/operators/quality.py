@@ -29,15 +29,14 @@ def duplicate_records(labelled: DataFrame) -> DataFrame:
 def resent_payloads(labelled: DataFrame) -> DataFrame:
     """Payloads sent as two or more distinct broker records, per topic.
 
-    Exact repeats of a record are first collapsed per (topic, value,
-    partition, offset), then payloads are counted; both steps pre-aggregate
-    per task before their shuffle.
+    Hashes of all payloads are grouped first. Only payloads whose hash occurs in
+    several records go on, to be compared exactly.
     """
-    records = (
-        labelled.where(F.col("value").isNotNull())
-        .groupBy("topic", "value", "msg_partition", "msg_offset")
-        .agg(F.min("timestamp").alias("timestamp"))
-    )
+    sent = labelled.where(F.col("value").isNotNull()).withColumn("_hash", F.xxhash64("value"))
+    record = F.struct("msg_partition", "msg_offset")
+    several = sent.groupBy("topic", "_hash").agg(F.min(record).alias("a"), F.max(record).alias("b")).where("a <> b")
+    candidates = sent.join(several.select("topic", "_hash"), ["topic", "_hash"], "left_semi")
+    records = candidates.groupBy("topic", "value", "msg_partition", "msg_offset").agg(F.min("timestamp").alias("timestamp"))
     per_value = records.groupBy("topic", "value").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_time"),
@@ -100,26 +99,30 @@ def messages_per_window(labelled: DataFrame, size: str = "1 minute") -> DataFram
     )
 
 
-def reporting_gaps(readings: DataFrame, min_gap_minutes: int = 10) -> DataFrame:
-    """Silences of at least ``min_gap_minutes`` between a sensor's active minutes.
+def reporting_gaps(readings: DataFrame, messages: DataFrame, min_gap_minutes: int = 10) -> DataFrame:
+    """Silences of at least ``min_gap_minutes`` after a sensor's active minutes.
+
+    A gap runs from the end of one active minute to the start of the next. For a
+    sensor that never returned it is ``still_silent`` and runs to the end of the last
+    minute of ``messages``, by the broker's clock.
 
     Readings are first reduced to distinct (sensor, UTC minute of device time)
     pairs, so each sensor's ordered window holds at most one row per minute of
-    the feed's time span, however many readings a busy sensor sends. A gap
-    runs from the end of one active minute to the start of the next.
+    the feed's time span, however many readings a busy sensor sends.
     """
     minute = window_of("timestamp", "1 minute").start
     active = readings.groupBy("sensorId", minute.alias("minute")).agg(F.count(F.lit(1)).alias("_readings"))
     ordered = Window.partitionBy("sensorId").orderBy("minute")
+    feed_end = messages.agg(F.max("timestamp").alias("t")).select(window_of("t", "1 minute").end).scalar()
     nxt = active.select("sensorId", "minute", F.lead("minute").over(ordered).alias("next_minute"))
-    silent = ((F.unix_micros("next_minute") - F.unix_micros("minute")) / F.lit(60_000_000)).cast("bigint") - 1
     gaps = nxt.select(
         "sensorId",
         (F.col("minute") + F.expr("INTERVAL 1 MINUTE")).alias("gap_start"),
-        F.col("next_minute").alias("gap_end"),
-        silent.alias("silent_minutes"),
+        F.coalesce("next_minute", feed_end).alias("gap_end"),
+        F.col("next_minute").isNull().alias("still_silent"),
     )
-    return gaps.where(F.col("silent_minutes") >= min_gap_minutes)
+    silent = ((F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(60_000_000)).cast("bigint")
+    return gaps.withColumn("silent_minutes", silent).where(F.col("silent_minutes") >= min_gap_minutes)
 
 
 def stuck_sensors(readings: DataFrame, size: str = "1 hour", min_readings: int = 5) -> DataFrame:

@@ -4,8 +4,7 @@ Sensors are placed in zones by the registry (``sensor_id``, ``zone_id``).
 Matching is exact: case, blanks and Unicode count. A reading whose sensor is
 missing, or registered with a null zone, gets the zone ``'unknown'``.
 
-The registry is a dimension: it is broadcast when a bounded count proves it
-small, and joined with a shuffle otherwise.
+Joins with the registry carry no hint: the planner broadcasts it if its bytes allow.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.payload import strip_edges
+from fieldpulse.functions.windows import window_of
 
 UNKNOWN_ZONE = "unknown"
 
@@ -126,19 +126,25 @@ def registered_per_zone(zones: DataFrame) -> DataFrame:
     )
 
 
-def reporting_coverage(active: DataFrame, zones: DataFrame) -> DataFrame:
-    """Active sensors per zone and window against the zone's registered sensors.
+def reporting_coverage(active: DataFrame, zones: DataFrame, messages: DataFrame) -> DataFrame:
+    """Active sensors per zone and hour against the zone's registered sensors.
 
-    ``active`` has ``windowStart``, ``windowEnd``, ``zoneId`` and
-    ``active_sensors``; the per-zone registry counts are one row per zone.
+    ``active`` has ``windowStart``, ``windowEnd``, ``zoneId`` and ``active_sensors``
+    for hours. Every registered zone has a row for each hour from the first to the
+    last of ``messages``, by the broker's clock; in a silent hour its coverage is 0.
     """
     registered = registered_per_zone(zones)
-    joined = active.join(registered, "zoneId", "inner")
-    return joined.select(
+    first, last = (
+        messages.agg(bound("timestamp").alias("t")).select(window_of("t", "1 hour").start).scalar() for bound in (F.min, F.max)
+    )
+    hours = registered.select("*", F.sequence(first, last, F.expr("INTERVAL 1 HOUR")).alias("_hours"))
+    silent = hours.select("*", F.explode("_hours").alias("windowStart")).select(
         "windowStart",
-        "windowEnd",
+        (F.col("windowStart") + F.expr("INTERVAL 1 HOUR")).alias("windowEnd"),
         "zoneId",
         "registered_sensors",
-        "active_sensors",
-        (F.col("active_sensors") / F.col("registered_sensors")).alias("coverage"),
+        F.lit(0).cast("long").alias("active_sensors"),
     )
+    reported = active.join(registered, "zoneId").select(*silent.columns)
+    counted = silent.union(reported).groupBy(*silent.columns[:-1]).agg(F.max("active_sensors").alias("active_sensors"))
+    return counted.withColumn("coverage", F.col("active_sensors") / F.col("registered_sensors"))

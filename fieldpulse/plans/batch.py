@@ -25,6 +25,11 @@ def th_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, table_path(data_dir, TEMPERATURE_HUMIDITY.table))
 
 
+def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Envelope times of all temperature/humidity messages."""
+    return read_messages(spark, table_path(data_dir, TEMPERATURE_HUMIDITY.table), spread=False).select("timestamp")
+
+
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_zones(spark, table_path(data_dir, ZONE_TABLE))
 
@@ -196,9 +201,9 @@ def approx_active_sensors_by_zone(spark: SparkSession, data_dir: str, now: Now =
 
 
 def zone_reporting_coverage(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
-    """Per mapped zone and hour: registered sensors, reporting sensors and their ratio."""
+    """Per registered zone and hour of the feed: registered sensors, reporting sensors and their ratio."""
     active = aggregates.active_sensors(known_readings(spark, data_dir, now))
-    return zones.reporting_coverage(active, registry(spark, data_dir))
+    return zones.reporting_coverage(active, registry(spark, data_dir), arrivals(spark, data_dir))
 
 
 def avg_co2_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,9 +278,9 @@ def non_finite_readings(spark: SparkSession, data_dir: str, now: Now = None) ->
 
 
 def sensor_reporting_gaps(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
-    """Per sensor, silences of ten minutes or more between minutes with readings."""
+    """Per sensor, silences of ten minutes or more after a minute with readings."""
     valid = validation.valid_readings(th_messages(spark, data_dir), now).select("sensorId", "timestamp")
-    return quality.reporting_gaps(valid)
+    return quality.reporting_gaps(valid, arrivals(spark, data_dir))
 
 
 def stuck_sensor_readings(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:

@@ -247,10 +247,15 @@ ZONE_REPORTING_COVERAGE = VALIDATED + f"""
     FROM known GROUP BY ALL
 ), registered AS (
     SELECT zone_id AS zoneId, count(*) AS registered_sensors FROM sensor_zones WHERE zone_id IS NOT NULL GROUP BY 1
+), feed AS (
+    SELECT unnest(generate_series(date_trunc('hour', min(envelope_time)), date_trunc('hour', max(envelope_time)), INTERVAL '1 hour')) AS windowStart
+    FROM m
+), cells AS (
+    SELECT windowStart, zoneId FROM feed, registered UNION SELECT windowStart, zoneId FROM active
 )
-SELECT a.windowStart, a.windowEnd, a.zoneId, r.registered_sensors, a.active_sensors,
-       a.active_sensors / r.registered_sensors AS coverage
-FROM active a JOIN registered r USING (zoneId)
+SELECT c.windowStart, c.windowStart + INTERVAL '1 hour' AS windowEnd, c.zoneId, r.registered_sensors,
+       coalesce(a.active_sensors, 0) AS active_sensors, coalesce(a.active_sensors, 0) / r.registered_sensors AS coverage
+FROM cells c JOIN registered r USING (zoneId) LEFT JOIN active a USING (windowStart, zoneId)
 """
 
 AVG_CO2_BY_SENSOR = _kind("co2_messages", "co2Level") + _window_mean("parsed", "1 minute", "sensorId", "co2Level")
@@ -334,10 +339,13 @@ SENSOR_REPORTING_GAPS = VALIDATED + f"""
     SELECT DISTINCT sensorId, {_bucket('1 minute')} AS minute FROM valid
 ), paired AS (
     SELECT sensorId, minute, lead(minute) OVER (PARTITION BY sensorId ORDER BY minute) AS next_minute FROM active
+), gaps AS (
+    SELECT sensorId, minute + INTERVAL '1 minute' AS gap_start,
+           coalesce(next_minute, (SELECT date_trunc('minute', max(envelope_time)) + INTERVAL '1 minute' FROM m)) AS gap_end,
+           next_minute IS NULL AS still_silent
+    FROM paired
 )
-SELECT sensorId, minute + INTERVAL '1 minute' AS gap_start, next_minute AS gap_end,
-       date_diff('minute', minute, next_minute) - 1 AS silent_minutes
-FROM paired WHERE date_diff('minute', minute, next_minute) - 1 >= 10
+SELECT *, date_diff('minute', gap_start, gap_end) AS silent_minutes FROM gaps WHERE date_diff('minute', gap_start, gap_end) >= 10
 """
 
 STUCK_SENSOR_READINGS = VALIDATED + f"""

@@ -174,3 +174,82 @@ def test_stuck_sensors_flag_only_repeated_values(spark):
     df = spark.createDataFrame(rows, "sensorId string, temperature double, humidity double, timestamp timestamp")
     got = [(r["sensorId"], r["reading_count"], r["temperature"]) for r in stuck_sensors(df).collect()]
     assert got == [("flat", 5, 20.0)]
+
+
+def _at(text):
+    return datetime.datetime.fromisoformat(f"2024-05-01 {text}")
+
+
+def test_a_silent_zone_has_a_row_for_every_hour(spark):
+    # Made-up registry and readings: the barn is silent from 11:00, the yard always.
+    registry = spark.createDataFrame([("a", "barn"), ("b", "barn"), ("c", "yard"), ("d", None)], "sensor_id string, zone_id string")
+    active = spark.createDataFrame([(_at("10:00"), _at("11:00"), "barn", 1)], "windowStart timestamp, windowEnd timestamp, zoneId string, active_sensors long")
+    messages = spark.createDataFrame([(_at("10:15"),), (_at("12:05"),), (None,)], "timestamp timestamp")
+    got = {(r["windowStart"].hour, r["zoneId"]): (r["registered_sensors"], r["active_sensors"], r["coverage"]) for r in zones.reporting_coverage(active, registry, messages).collect()}
+    assert got == {
+        (10, "barn"): (2, 1, 0.5),
+        (11, "barn"): (2, 0, 0.0),
+        (12, "barn"): (2, 0, 0.0),
+        (10, "yard"): (1, 0, 0.0),
+        (11, "yard"): (1, 0, 0.0),
+        (12, "yard"): (1, 0, 0.0),
+    }
+
+
+def test_a_sensor_that_never_returns_is_still_silent(spark):
+    from fieldpulse.operators.quality import reporting_gaps
+
+    # Made-up readings up to 11:00: "back" returns after a gap, "lost" doesn't, "well" has no gap.
+    times = {"back": ["10:00:30", "10:20:00", "10:59:00"], "lost": ["10:00:00", "10:05:10"], "well": ["10:55:00"]}
+    readings = spark.createDataFrame([(k, _at(t)) for k, ts in times.items() for t in ts], "sensorId string, timestamp timestamp")
+    messages = spark.createDataFrame([(_at("11:00:20"),)], "timestamp timestamp")
+    got = sorted(tuple(r[c] for c in ("sensorId", "gap_start", "gap_end", "still_silent", "silent_minutes")) for r in reporting_gaps(readings, messages).collect())
+    assert got == [
+        ("back", _at("10:01"), _at("10:20"), False, 19),
+        ("back", _at("10:21"), _at("10:59"), False, 38),
+        ("lost", _at("10:06"), _at("11:01"), True, 55),
+    ]
+
+
+def test_clock_drift_of_one_sensor(spark):
+    from fieldpulse.operators.latency import delay_by_sensor_day, with_delay
+
+    # Made-up readings that arrive 1, 2 and 3 seconds after the device's time.
+    rows = [("s", _at("10:00:00"), _at(f"10:00:0{k}")) for k in (1, 2, 3)]
+    readings = spark.createDataFrame(rows, "sensorId string, timestamp timestamp, envelope_time timestamp")
+    assert [tuple(r) for r in delay_by_sensor_day(with_delay(readings)).collect()] == [("s", datetime.date(2024, 5, 1), 3, 2000.0, 1000.0, 1000.0, 3000.0)]
+
+
+def test_means_with_nan_and_opposite_infinities_are_nan(spark):
+    from fieldpulse.operators.aggregates import windowed_mean
+
+    # Made-up readings with values that are not finite.
+    inf = math.inf
+    values = {"nan": [1.0, math.nan], "both": [inf, -inf], "up": [inf, 1.0], "plain": [1.0, 2.0]}
+    rows = [(k, v, _at("10:00")) for k, vs in values.items() for v in vs]
+    readings = spark.createDataFrame(rows, "zoneId string, temperature double, timestamp timestamp")
+    got = {r["zoneId"]: r["avg_temperature"] for r in windowed_mean(readings, "temperature", ["zoneId"]).collect()}
+    assert math.isnan(got["nan"]) and math.isnan(got["both"])
+    assert (got["up"], got["plain"]) == (inf, 1.5)
+
+
+def test_co2_and_soil_messages_parse_back(spark):
+    from fieldpulse.kinds import CO2, SOIL_MOISTURE
+
+    # Made-up readings.
+    for kind in (CO2, SOIL_MOISTURE):
+        measure = kind.measures[0]
+        readings = spark.createDataFrame([("s1", 412.5, _at("10:00")), ("s2", 1e7, _at("10:01"))], f"sensorId string, {measure} double, timestamp timestamp")
+        messages = wire.encode_readings(readings, kind)
+        assert {r["topic"] for r in messages.collect()} == {kind.topic}
+        back = validation.parse_envelope_timed(messages.withColumn("timestamp", F.current_timestamp()), kind)
+        assert sorted((r["sensorId"], r[measure]) for r in back.collect()) == [("s1", 412.5), ("s2", 1e7)]
+
+
+def test_only_repeated_payloads_are_grouped_by_text(spark):
+    from fieldpulse.operators.quality import resent_payloads
+
+    # Made-up records: "x" is sent twice, "y" is one record copied, "z" occurs once.
+    rows = [("t", "x", 0, 1), ("t", "x", 0, 2), ("t", "y", 0, 3), ("t", "y", 0, 3), ("t", "z", 1, 1), ("t", None, 1, 2), ("u", "z", 1, 1)]
+    labelled = spark.createDataFrame([(*r, _at("10:00")) for r in rows], "topic string, value string, msg_partition int, msg_offset long, timestamp timestamp")
+    assert [(r["topic"], r["value"], r["records"]) for r in resent_payloads(labelled).collect()] == [("t", "x", 2)]
