@@ -16,6 +16,11 @@ Only groups are asked for, so a tile or group is searched from one set to those
 it links with, and from these to the rest: a group of many near copies takes
 about one comparison for each, not one for each pair.
 
+No task holds more than two blocks of ``BLOCK_SETS`` sets of one group. The sets of
+a larger group are first compared with one of them, each row by itself. Those that
+link with it need no more comparisons among themselves; the others are the queries
+that meet all sets of the group, block by block.
+
 Defined cases: documents without words have no shingles and link with nothing;
 with fewer words than a shingle has, all of them are the only one; repeated rows
 are copies; null ids come last, so they name a group only where all are null.
@@ -37,6 +42,7 @@ from fieldpulse.llm.components import connected_components
 HASHES_PER_KEY = 3
 MISSED = 1e-6  # share of the pairs at the threshold that no tile may bring together
 BITS = 2048
+BLOCK_SETS = 4096
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +100,7 @@ def keys_needed(threshold: float, missed: float) -> int:
 
 
 def describe_sets(docs: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_id, and tile keys and bitmap where a task meets a set first."""
+    """Per document: doc_id, text_hash, n_shingles, set_id, and tile keys and bitmap where a task meets a set first."""
     n_keys = keys_needed(threshold, MISSED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,10 +116,10 @@ def describe_sets(docs: DataFrame, size: int, threshold: float) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(counts[fresh])])
                 for k, key, bits in zip(np.flatnonzero(fresh).tolist(), tile_keys(own, ends, n_keys), _bitmaps(own, ends), strict=True):
                     keys[k], maps[k] = key, bits.tobytes()
-            columns = [piece.column("doc_id"), pa.array(counts), pa.array(ids), pa.array(keys, pa.list_(pa.int64())), pa.array(maps, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "keys", "bitmap"])
+            columns = [piece.column("doc_id"), piece.column("text_hash"), pa.array(counts), pa.array(ids), pa.array(keys, pa.list_(pa.int64())), pa.array(maps, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "n_shingles", "set_id", "keys", "bitmap"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long, keys array<long>, bitmap binary")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, "doc_id long, text_hash long, n_shingles long, set_id long, keys array<long>, bitmap binary")
 
 
 def _may_link(sizes: np.ndarray, bits: np.ndarray, one: int, rest: np.ndarray, percent: int) -> np.ndarray:
@@ -144,27 +150,47 @@ def _bits_of(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(table), BITS // 64)
 
 
-def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between sets that bitmaps can't tell apart, as a star for each group in a tile."""
+def _possible_links(sets: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links (a, b) between sets that bitmaps can't tell apart, as a star for each group in a tile.
+
+    A tile of more than ``block`` sets is one group, which is left to the exact comparison.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in T.groups(batches, "key"):
-            if len(tile) == 1:
-                continue
-            ids, sizes, bits = np.asarray(tile.column("set_id")), np.asarray(tile.column("n_shingles")), _bits_of(tile)
-            root = _search(len(tile), lambda one, rest, s=sizes, b=bits: _may_link(s, b, one, rest, percent))
-            linked = root != np.arange(len(root))
-            if linked.any():
-                yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
+        for tile in T.groups(batches, "tile"):
+            ids, centre = np.asarray(tile.column("set_id")), tile.column("centre")[0].as_py()
+            if centre is not None:
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.full_like(ids, centre))], ["a", "b"])
+            elif len(tile) > 1:
+                sizes, bits = np.asarray(tile.column("n_shingles")), _bits_of(tile)
+                root = _search(len(tile), lambda one, rest, s=sizes, b=bits: _may_link(s, b, one, rest, percent))
+                linked = root != np.arange(len(root))
+                if linked.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
 
     tiles = sets.select("set_id", F.explode("keys").alias("key"))
-    shared = tiles.groupBy("key").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo < hi").select("key")
-    rows = tiles.join(shared, "key").join(sets.select("set_id", "n_shingles", "bitmap"), "set_id").select("key", "set_id", "n_shingles", "bitmap")
-    return rows.repartition(F.col("key")).sortWithinPartitions("key", "set_id").mapInArrow(compare, "a long, b long").distinct()
+    large = F.col("n") > block
+    shared = (
+        tiles.groupBy("key")
+        .agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"), F.count(F.lit(1)).alias("n"))
+        .where("lo < hi")
+        .select("key", F.when(large, F.col("lo")).alias("centre"), F.when(large, F.ceil(F.col("n") / block)).alias("parts"))
+    )
+    tile = F.when(F.col("parts").isNull(), F.col("key")).otherwise(F.xxhash64("key", F.pmod("set_id", "parts")))
+    rows = tiles.join(shared, "key").select("set_id", "centre", tile.alias("tile")).join(sets.select("set_id", "n_shingles", "bitmap"), "set_id")
+    return rows.repartition(F.col("tile")).sortWithinPartitions("tile", "set_id").mapInArrow(compare, "a long, b long").distinct()
 
 
-def exact_groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """From rows (cluster, set_id, text), the sets that truly link with others: (set_id, root)."""
+def _intersections(mine: np.ndarray, theirs: list[np.ndarray]) -> np.ndarray:
+    """How many values of one sorted set each of the others, none of them empty, has too."""
+    flat = np.concatenate(theirs)
+    common = mine[np.minimum(np.searchsorted(mine, flat), len(mine) - 1)] == flat
+    sizes = np.array([len(x) for x in theirs])
+    return np.add.reduceat(common, np.cumsum(sizes) - sizes, dtype=np.int64)
+
+
+def _compare_all(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """From rows (root, set_id, text), each set with the first of those with the same root that it is linked to."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cluster in T.groups(batches, "root"):
@@ -178,13 +204,11 @@ def exact_groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
             def links(one: int, rest: np.ndarray, flats=flats, sizes=sizes, bits=bits) -> np.ndarray:
                 rest = _may_link(sizes, bits, one, rest, percent)
-                found, mine = [], flats[one]
+                found = []
                 for start in range(0, len(rest), 512):
                     some = rest[start : start + 512]
-                    theirs = np.concatenate([flats[k] for k in some])
-                    common = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
-                    inner = np.add.reduceat(common, np.cumsum(sizes[some]) - sizes[some], dtype=np.int64)
-                    found.append(some[100 * inner >= percent * (len(mine) + sizes[some] - inner)])
+                    inner = _intersections(flats[one], [flats[k] for k in some])
+                    found.append(some[100 * inner >= percent * (sizes[one] + sizes[some] - inner)])
                 return np.concatenate(found) if found else rest
 
             root = _search(len(ids), links)
@@ -193,38 +217,93 @@ def exact_groups(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.repartition(F.col("root")).sortWithinPartitions("root").mapInArrow(compare, "set_id long, root long")
 
 
-def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: doc_id, n_shingles, and component_id, the smallest doc_id of its group.
+def _compare_with_first(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Rows (root, set_id, text, first_text) with ``near``, whether the two texts link, in place of the last."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts: dict[int, np.ndarray] = {}
+        for piece in T.pieces(batches):
+            flat, bounds = shingle_sets(piece.column("text"), size)
+            near = np.zeros(len(piece), bool)
+            for k, (root, theirs) in enumerate(zip(piece.column("root").to_pylist(), np.split(flat, bounds[1:-1]), strict=True)):
+                if root not in firsts:
+                    firsts = {root: shingle_sets(piece.column("first_text").slice(k, 1), size)[0]}
+                if len(mine := firsts[root]) and len(theirs):
+                    inner = int(_intersections(mine, [theirs])[0])
+                    near[k] = 100 * inner >= percent * (len(mine) + len(theirs) - inner)
+            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in ("root", "set_id", "text")), pa.array(near)], ["root", "set_id", "text", "near"])
+
+    return texts.select("root", "set_id", "text", "first_text").mapInArrow(compare, "root long, set_id long, text string, near boolean")
+
+
+def _compare_in_blocks(texts: DataFrame, firsts: DataFrame, size: int, percent: int, block: int) -> DataFrame:
+    """The same as ``_compare_all`` for large clusters; ``firsts`` has (root, first_text)."""
+    marked = _compare_with_first(texts.join(firsts, "root", "left"), size, percent).checkpoint()
+    blocks = lambda kind: F.ceil(F.count(F.when(kind, 1)) / block)
+    counts = marked.groupBy("root").agg(blocks(F.col("near")).alias("p"), blocks(~F.col("near")).alias("q")).where("q > 0")
+    # blocks 0 to p - 1 hold the near sets, the next q the others, which meet every block
+    own = F.when(F.col("near"), F.pmod("set_id", F.greatest("p", F.lit(1)))).otherwise(F.col("p") + F.pmod("set_id", "q"))
+    mates = F.sequence(F.when(F.col("near"), F.col("p")).otherwise(F.lit(0)), F.col("p") + F.col("q") - 1)
+    met = (
+        marked.join(counts, "root")
+        .withColumn("own", own)
+        .withColumn("mate", F.explode(mates))
+        .select(F.xxhash64("root", F.least("own", "mate"), F.greatest("own", "mate")).alias("root"), "set_id", "text")
+    )
+    links = marked.where("near").select("set_id", "root").union(_compare_all(met, size, percent))
+    return connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b"))).select(F.col("node").alias("set_id"), "root")
+
+
+def exact_groups(members: DataFrame, read: Callable[[DataFrame], DataFrame], size: int, percent: int, block: int = BLOCK_SETS) -> DataFrame:
+    """Of clusters (root, set_id, ...) that may link, the groups that truly do: (set_id, root).
 
-    ``size`` is the number of words in a shingle, ``percent`` the least Jaccard similarity.
+    ``read`` turns rows of ``members`` into (root, set_id, text). Sets without a link may be missing.
+    """
+    large = members.groupBy("root").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block).select("root").checkpoint()
+    if large.isEmpty():
+        return _compare_all(read(members), size, percent)
+    rest = members.join(large, "root", "left_anti")
+    members = members.join(large, "root", "left_semi")
+    firsts = read(members.where("set_id = root")).select("root", F.col("text").alias("first_text"))
+    return _compare_all(read(rest), size, percent).union(_compare_in_blocks(read(members), firsts, size, percent, block))
+
+
+def linked_groups(docs: DataFrame, size: int = 5, percent: int = 80, block: int = BLOCK_SETS) -> DataFrame:
+    """Per document: doc_id, text_hash, n_shingles, and component_id, the smallest doc_id of its group.
+
+    ``size`` is the number of words in a shingle, ``percent`` the least Jaccard similarity,
+    ``block`` the number of sets that are compared in one place.
     """
     described = describe_sets(docs, size, percent / 100).checkpoint()
     sets = described.where("keys is not null").dropDuplicates(["set_id"]).checkpoint()
-    clusters = connected_components(_possible_links(sets, percent))
+    clusters = connected_components(_possible_links(sets, percent, block))
     members = clusters.withColumnRenamed("node", "set_id").join(sets.select("set_id", "doc_id"), "set_id")
-    rows = docs.select("doc_id", "text").join(members, docs["doc_id"].eqNullSafe(members["doc_id"])).select("root", "set_id", "text")
-    groups = exact_groups(_of_set(rows, size), size, percent)
+
+    def read(members: DataFrame) -> DataFrame:
+        rows = docs.select("doc_id", "text").join(members, docs["doc_id"].eqNullSafe(members["doc_id"]))
+        kept = T.map_texts(rows.select("root", "set_id", "text"), lambda piece: with_their_set(piece, size), "root long, set_id long, text string")
+        return kept.dropDuplicates(["set_id"])
+
+    groups = exact_groups(members, read, size, percent, block)
     firsts = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
     named = firsts.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")).checkpoint()
     lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("n").alias("rows")).where("rows > 1").drop("rows")
     names = named.join(lowest, "root").select("set_id", "component_id")
-    return described.join(names, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    group = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
+    return described.join(names, "set_id", "left").select("doc_id", "text_hash", "n_shingles", group.alias("component_id"))
 
 
-def _of_set(rows: DataFrame, size: int) -> DataFrame:
-    """One text of each set; where a doc_id repeats, other texts of that id are left out."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in T.pieces(batches):
-            same = set_ids(*shingle_sets(piece.column("text"), size)) == np.asarray(piece.column("set_id"))
-            yield piece.filter(pa.array(same))
-
-    return rows.mapInArrow(run, "root long, set_id long, text string").dropDuplicates(["set_id"])
+def with_their_set(piece: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """The rows of (set_id, text, ...) whose text has that set. Others stem from a doc_id that repeats."""
+    return piece.filter(pa.array(set_ids(*shingle_sets(piece.column("text"), size)) == np.asarray(piece.column("set_id"))))
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without those that are near copies of a document with a smaller doc_id."""
-    dropped = linked_groups(docs, size, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those that are near copies of a document with a smaller doc_id.
+
+    Where a doc_id repeats, each of its texts is judged by itself. Of a group, all rows
+    with the smallest id stay, and all rows of a group that has no ids.
+    """
+    copies = linked_groups(docs, size, percent).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash").distinct()
+    same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"])
+    return docs.join(copies, same, "left_anti")

@@ -90,7 +90,7 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def link_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by sets of four-word shingles that overlap by 85 % or more."""
-    return jaccard_join.linked_groups(read(spark, sf_dir, "documents"), size=4, percent=85)
+    return jaccard_join.linked_groups(read(spark, sf_dir, "documents"), size=4, percent=85).drop("text_hash")
 
 
 def find_shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

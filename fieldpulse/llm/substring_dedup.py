@@ -119,7 +119,8 @@ def _texts(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     def cut(piece: pa.RecordBatch) -> pa.RecordBatch:
         found = [text.split("\n")[k : k + 1] for text, k in zip(piece.column("text").to_pylist(), piece.column("line").to_pylist(), strict=True)]
-        return pa.RecordBatch.from_arrays([piece.column("root"), piece.column("set_id"), pa.array([x[0] if x else "" for x in found])], ["root", "set_id", "text"])
+        lines = pa.array([x[0] if x else "" for x in found], pa.string())
+        return J.with_their_set(pa.RecordBatch.from_arrays([piece.column("root"), piece.column("set_id"), lines], ["root", "set_id", "text"]), SHINGLE)
 
     rows = docs.select("doc_id", "text").where("text is not null").join(members, "doc_id").select("root", "set_id", "line", "text")
     return T.map_texts(rows, cut, "root long, set_id long, text string").dropDuplicates(["set_id"])
@@ -133,7 +134,7 @@ def similar_paragraphs(docs: DataFrame) -> DataFrame:
     firsts = banded.groupBy("band").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).where("b < last").drop("last")
     clusters = connected_components(banded.join(firsts, "band").select(F.col("set_id").alias("a"), "b"))
     members = clusters.withColumnRenamed("node", "set_id").join(sets.drop("keys"), "set_id")
-    groups = J.exact_groups(_texts(docs, members), SHINGLE, PERCENT)
+    groups = J.exact_groups(members, lambda some: _texts(docs, some), SHINGLE, PERCENT)
     each = described.groupBy("set_id").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
     named = each.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")).checkpoint()
     shared = named.groupBy("root").agg(F.min("lo").alias("keep_id"), F.max("hi").alias("last_id")).where("keep_id < last_id")

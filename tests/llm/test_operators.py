@@ -159,10 +159,29 @@ def test_linked_groups_match_all_pairs(corpus, docs, empty):
                 root = [root[a] if x == root[b] else x for x in root]
         low = {r: min((sets[k][0] for k, x in enumerate(root) if x == r and sets[k][0] is not None), default=None) for r in set(root)}
         want = collections.Counter((doc_id, len(found), low[root[k]]) for k, (doc_id, found) in enumerate(sets))
-        assert rows(jaccard_join.linked_groups(table, size, percent), "doc_id", "n_shingles", "component_id") == want
+        for block in (jaccard_join.BLOCK_SETS, 2):
+            assert rows(jaccard_join.linked_groups(table, size, percent, block), "doc_id", "n_shingles", "component_id") == want
     assert jaccard_join.linked_groups(empty).count() == 0
 
 
+def test_large_groups_are_compared_in_blocks(spark):
+    """A chain of texts in which only neighbours link, next to many copies of one text with small changes."""
+    words = [f"w{k}" for k in range(400)]
+    chain = [(k, " ".join(words[6 * k : 6 * k + 100])) for k in range(30)]
+    copies = [(100 + k, " ".join([*words[200:300], f"own{k}"])) for k in range(40)]
+    table = spark.createDataFrame([*chain, *copies, (500, "nothing like it")], "doc_id long, text string")
+    want = {r.doc_id: r.component_id for r in jaccard_join.linked_groups(table).collect()}
+    assert len(set(want.values())) < 20 and want[139] == want[100]
+    for block in (3, 10):
+        assert {r.doc_id: r.component_id for r in jaccard_join.linked_groups(table, block=block).collect()} == want
+
+
+def test_near_copies_go_but_other_texts_of_their_ids_stay(spark):
+    table = [(1, PROSE), (2, PROSE + " end"), (2, "a second text of this id"), (None, PROSE + " end of it"), (None, "no id here"), (3, None), (4, "")]
+    docs = spark.createDataFrame(table, "doc_id long, text string")
+    assert rows(jaccard_join.keep_one_of_each(docs), "doc_id", "text") == collections.Counter([table[0], table[2], *table[4:]])
+
+
 def test_components_follow_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 101)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(k, 1) for k in range(1, 41)} | {(100, 100), (101, 100)}
