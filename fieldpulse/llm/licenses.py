@@ -137,8 +137,9 @@ def _words_in(text: Column) -> Column:
 
 def _spans(words: Column, rule: Column) -> Column:
     """Where a rule matches: array of (place, start, end, label, confidence), by characters."""
-    # \G ties each match to the end of the one before, so that every gap is read only once
-    search = F.concat(F.lit(r"\G(.*?)( "), rule["pattern"], F.lit(")(?= )"))
+    # \G ties each match to the end of the one before, so that every gap is read only once;
+    # (?s) lets the dot pass line separators beyond ASCII, which are parts of words
+    search = F.concat(F.lit(r"(?s)\G(.*?)( "), rule["pattern"], F.lit(")(?= )"))
     steps = F.arrays_zip(
         F.transform(F.regexp_extract_all(words, search, F.lit(1)), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(words, search, F.lit(2)), F.length).alias("hit"),
@@ -186,8 +187,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         .withColumn("_found", F.flatten(F.transform(F.filter(table, lambda r: F.contains(words, r["keyword"])), lambda r: _spans(words, r))))
         .withColumn("detections", F.when(F.size(found) > 0, _settled(found)))
         .withColumn("n_base", F.coalesce(F.regexp_count(words, F.lit(phrase)), F.lit(0)).cast("long"))
-        .withColumn("first_word", F.when(has_phrase, _words_in(F.regexp_extract(words, f"^(.*?){phrase}", 1))))
-        .withColumn("last_word", F.when(has_phrase, _words_in(F.regexp_extract(words, f"^(.*){phrase}", 1))))
+        .withColumn("first_word", F.when(has_phrase, _words_in(F.regexp_extract(words, f"(?s)^(.*?){phrase}", 1))))
+        .withColumn("last_word", F.when(has_phrase, _words_in(F.regexp_extract(words, f"(?s)^(.*){phrase}", 1))))
         .withColumn("_base", F.array_compact(F.array(*said)))
         .withColumn("base_labels", F.coalesce(join(F.col("_base")), F.lit("")))
         .withColumn("labels", F.coalesce(join(F.concat("_base", F.coalesce(F.transform("detections", lambda x: x["label"]), F.array().cast("array<string>")))), F.lit("")))

@@ -73,9 +73,10 @@ def test_apportionment_gives_seats_to_the_highest_quotients(spark):
     assert {r["name"]: r["quota"] for r in mixing.apportion(claims, [], "name", "weight", "seats").collect()} == seats
 
 
-def test_license_phrases_match_brute_force(corpus, docs, empty):
+def test_license_phrases_match_brute_force(spark, corpus, docs, empty):
     token = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    for table in (corpus, docs):
+    separators = [(k, f"some{c}words under the MIT license and{c} Apache License, Version 2.0{c} end") for k, c in enumerate("\x85\u2028\u2029")]
+    for table in (corpus, docs, spark.createDataFrame(separators, "doc_id long, text string")):
         want = collections.Counter()
         for doc_id, text in table.select("doc_id", "text").collect():
             words = token.findall((text or "").translate(LOWER))
