@@ -4,7 +4,7 @@ A text is cut into lower-case words joined by single blanks, so that a rule is a
 plain regular expression over words. Four kinds of rules come from each license
 of ``LICENSES``, strongest first: an SPDX tag, the address of the license text,
 a grant ("licensed under ..."), and the bare name. Words that every notice has
-gate the whole text, and each rule runs only where its own keyword stands.
+gate the whole text, and each rule runs only where one of its own keywords stands.
 Detections are then taken in the order of the rules; one that lies inside a
 detection taken before is dropped, as "apache license" in "licensed under the
 apache license version 2 0".
@@ -18,6 +18,9 @@ are kept, but for those named like a result, which is replaced.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,80 +34,80 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 #: A notice holds at least one of these.
 GATE = ("licen", "cc", "copyleft", "creative", "public domain", "gpl", "unlicense", "opensource", "gnu")
 
-#: label | keyword | name, as a regular expression over words | SPDX identifier in words | address in words
+#: label | name, as a regular expression over words | SPDX identifier in words | address in words
 LICENSES = """
-afl-3 | academic | academic free license( version)?( v?3( 0)?)? | afl 3 0 | opensource org licenses afl 3 0
-agpl-3 | affero | (gnu )?affero (gnu )?general public license( version)?( v?3( 0)?)? | agpl 3 0( only| or later)? | gnu org licenses agpl
-apache-1 | apache | apache( software)? license( version)? 1( [01])? | apache 1 [01] | apache org licenses license 1 [01]
-apache-2 | apache | apache( software)? license( version)? v?2( 0)? | apache 2 0 | apache org licenses license 2 0
-apache | apache | apache( software| public)? licen[cs]e | apache | apache org licenses
-artistic-1 | artistic | artistic license( version)? 1( 0)? | artistic 1 0( perl)? | opensource org licenses artistic license 1 0
-artistic-2 | artistic | artistic license( version)? 2( 0)? | artistic 2 0 | opensource org licenses artistic license 2 0
-bsd-1 | bsd | (bsd 1 clause|1 clause bsd)( license)? | bsd 1 clause | opensource org licenses bsd 1 clause
-bsd-2 | bsd | (bsd 2 clause|2 clause bsd|simplified bsd|freebsd)( license)? | bsd 2 clause( patent| views)? | opensource org licenses bsd 2 clause
-bsd-3 | bsd | (bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)( license)? | bsd 3 clause( clear| lbnl)? | opensource org licenses bsd 3 clause
-bsd-4 | bsd | (bsd 4 clause|4 clause bsd|original bsd)( license)? | bsd 4 clause( uc)? | spdx org licenses bsd 4 clause
-bsd-0 | bsd | (0bsd|zero clause bsd|bsd zero clause)( license)? | 0bsd | opensource org licenses 0bsd
-bsd | bsd | bsd( style)? licen[cs]e | bsd | opensource org licenses bsd license
-blueoak-1 | blue | blue oak model license( 1 0 0)? | blueoak 1 0 0 | blueoakcouncil org license 1 0 0
-boost-1 | boost | boost software license( version)?( 1( 0)?)? | bsl 1 0 | boost org license 1 0
-bsl-1 | business | business source license( version)?( 1 1)? | busl 1 1 | mariadb com bsl11
-cc0 | cc0 | cc0( 1 0)?( universal)? | cc0 1 0 | creativecommons org publicdomain zero
-cc-by-nc-nd | nd | (cc|creative commons) (by nc nd|attribution non ?commercial no ?deriv(ative|ative work)?s) | cc by nc nd [1-4] 0 | creativecommons org licenses by nc nd
-cc-by-nc-sa | sa | (cc|creative commons) (by nc sa|attribution non ?commercial share ?alike) | cc by nc sa [1-4] 0 | creativecommons org licenses by nc sa
-cc-by-nc | nc | (cc|creative commons) (by nc|attribution non ?commercial) | cc by nc [1-4] 0 | creativecommons org licenses by nc
-cc-by-nd | nd | (cc|creative commons) (by nd|attribution no ?deriv(ative|ative work)?s) | cc by nd [1-4] 0 | creativecommons org licenses by nd
-cc-by-sa | sa | (cc|creative commons) (by sa|attribution share ?alike) | cc by sa [1-4] 0 | creativecommons org licenses by sa
-cc-by | by | (cc by|creative commons attribution) | cc by [1-4] 0 | creativecommons org licenses by
-cddl-1 | distribution | common development and distribution license( version)?( 1( [01])?)? | cddl 1 [01] | opensource org licenses cddl
-cecill-2 | cecill | cecill( free software)?( license)?( agreement)?( v?2( [01])?)? | cecill 2 [01] | cecill info licences
-cpl-1 | common | common public license( version)?( 1( 0)?)? | cpl 1 0 | opensource org licenses cpl
-ecl-2 | educational | educational community license( version)?( 2( 0)?)? | ecl 2 0 | opensource org licenses ecl
-epl-1 | eclipse | eclipse public license( version)?( v)? ?1( 0)? | epl 1 0 | eclipse org legal epl v10
-epl-2 | eclipse | eclipse public license( version)?( v)? ?2( 0)? | epl 2 0 | eclipse org legal epl 2 0
-eupl-1 | european | european union public licen[cs]e( version)?( v?1( [12])?)? | eupl 1 [12] | joinup ec europa eu collection eupl
-gfdl-1 | documentation | (gnu )?free documentation license( version)?( v?1( [1-3])?)? | gfdl 1 [1-3]( only| or later)? | gnu org licenses fdl
-gpl-1 | general | (gnu )?general public license( version)? v?1( 0)? | gpl 1 0( only| or later)? | gnu org licenses gpl 1 0
-gpl-2 | general | (gnu )?general public license( as published by the free software foundation)?( either)?( version)? v?2( 0)? | gpl 2 0( only| or later)? | gnu org licenses gpl 2 0
-gpl-3 | general | (gnu )?general public license( as published by the free software foundation)?( either)?( version)? v?3( 0)? | gpl 3 0( only| or later)? | gnu org licenses gpl 3 0
-gpl | general | (gnu )?general public licen[cs]e | gpl | gnu org licenses gpl
-hpnd | historical | historical permission notice and disclaimer | hpnd | opensource org licenses hpnd
-ipl-1 | ibm | ibm public license( version)?( 1( 0)?)? | ipl 1 0 | opensource org licenses ipl
-isc | isc | isc licen[cs]e | isc | opensource org licenses isc
-lgpl-2 | lesser | (gnu )?(lesser|library) general public license( version)? v?2( [01])? | lgpl 2 [01]( only| or later)? | gnu org licenses (old licenses )?lgpl 2
-lgpl-3 | lesser | (gnu )?lesser general public license( version)? v?3( 0)? | lgpl 3 0( only| or later)? | gnu org licenses lgpl 3 0
-lgpl | lesser | (gnu )?lesser general public licen[cs]e | lgpl | gnu org licenses lgpl
-lppl-1 | latex | latex project public license( version)?( 1( 3[abc]?)?)? | lppl 1 3[ac] | latex project org lppl
-llama | llama | llama( [234]( [123])?)? community license( agreement)? | llama [234] | llama com license
-mit-0 | mit | mit( license)? no attribution | mit 0 | opensource org licenses mit 0
-mit | mit | (mit|expat|mit x11|x11)( style)? licen[cs]e | mit | opensource org licenses mit
-mpl-1 | mozilla | mozilla public license( version)?( v)? ?1( [01])? | mpl 1 [01] | mozilla org mpl 1 [01]
-mpl-2 | mozilla | mozilla public license( version)?( v)? ?2( 0)? | mpl 2 0 | mozilla org mpl 2 0
-ms-pl | microsoft | microsoft public license | ms pl | opensource org licenses ms pl
-ms-rl | microsoft | microsoft reciprocal license | ms rl | opensource org licenses ms rl
-mulan-2 | mulan | mulan (psl|permissive software license)( version)?( v?2)? | mulanpsl 2 0 | license coscl org cn mulanpsl2
-ncsa | ncsa | (university of illinois )?ncsa( open source)? license | ncsa | opensource org licenses ncsa
-odbl-1 | database | open (data commons open )?database license( v?1( 0)?)? | odbl 1 0 | opendatacommons org licenses odbl
-odc-by-1 | commons | open data commons attribution license( v?1( 0)?)? | odc by 1 0 | opendatacommons org licenses by
-ofl-1 | font | (sil )?open font license( version)?( 1( [01])?)? | ofl 1 [01] | scripts sil org ofl
-openrail | rail | (open ?rail|responsible ai)( m)? license | openrail | licenses ai ai licenses
-osl-3 | open | open software license( version)?( v?3( 0)?)? | osl 3 0 | opensource org licenses osl 3 0
-pddl-1 | dedication | public domain dedication and license | pddl 1 0 | opendatacommons org licenses pddl
-php-3 | php | php license( version)?( 3( 01?)?)? | php 3 01? | php net license 3
-postgresql | postgresql | postgresql licen[cs]e | postgresql | opensource org licenses postgresql
-psf-2 | python | python software foundation license( version)?( 2)? | (psf|python) 2 0 | docs python org 3 license
-public-domain | domain | (in|into|to) the public domain | public domain | creativecommons org publicdomain mark
-qpl-1 | q | q public license( version)?( 1( 0)?)? | qpl 1 0 | opensource org licenses qtpl
-ruby | ruby | ruby license | ruby | ruby lang org en about license
-sspl-1 | server | server side public license( version)?( v?1)? | sspl 1 0 | mongodb com licensing server side public license
-unlicense | unlicense | (the unlicense|unlicense license) | unlicense | unlicense org
-upl-1 | universal | universal permissive license( version)?( v?1( 0)?)? | upl 1 0 | opensource org licenses upl
-vim | vim | vim license | vim | vimhelp org uganda txt
-w3c | w3c | w3c software( notice and)?( document)? license | w3c( 20150513)? | w3 org consortium legal
-wtfpl | wtfpl | (do what the f[a-z]* you want to public license|wtfpl) | wtfpl | wtfpl net
-zlib | zlib | zlib( libpng)? license | zlib( acknowledgement)? | opensource org licenses zlib
-zpl-2 | zope | zope public license( version)?( 2( [01])?)? | zpl 2 [01] | opensource org licenses zpl
-all-rights-reserved | reserved | all rights reserved | licenseref proprietary | all rights reserved
+afl-3 | academic free license( version)?( v?3( 0)?)? | afl 3 0 | opensource org licenses afl 3 0
+agpl-3 | (gnu )?affero (gnu )?general public license( version)?( v?3( 0)?)? | agpl 3 0( only| or later)? | gnu org licenses agpl
+apache-1 | apache( software)? license( version)? 1( [01])? | apache 1 [01] | apache org licenses license 1 [01]
+apache-2 | apache( software)? license( version)? v?2( 0)? | apache 2 0 | apache org licenses license 2 0
+apache | apache( software| public)? licen[cs]e | apache | apache org licenses
+artistic-1 | artistic license( version)? 1( 0)? | artistic 1 0( perl)? | opensource org licenses artistic license 1 0
+artistic-2 | artistic license( version)? 2( 0)? | artistic 2 0 | opensource org licenses artistic license 2 0
+bsd-1 | (bsd 1 clause|1 clause bsd)( license)? | bsd 1 clause | opensource org licenses bsd 1 clause
+bsd-2 | (bsd 2 clause|2 clause bsd|simplified bsd|freebsd)( license)? | bsd 2 clause( patent| views)? | opensource org licenses bsd 2 clause
+bsd-3 | (bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)( license)? | bsd 3 clause( clear| lbnl)? | opensource org licenses bsd 3 clause
+bsd-4 | (bsd 4 clause|4 clause bsd|original bsd)( license)? | bsd 4 clause( uc)? | spdx org licenses bsd 4 clause
+bsd-0 | (0bsd|zero clause bsd|bsd zero clause)( license)? | 0bsd | opensource org licenses 0bsd
+bsd | bsd( style)? licen[cs]e | bsd | opensource org licenses bsd license
+blueoak-1 | blue oak model license( 1 0 0)? | blueoak 1 0 0 | blueoakcouncil org license 1 0 0
+boost-1 | boost software license( version)?( 1( 0)?)? | bsl 1 0 | boost org license 1 0
+bsl-1 | business source license( version)?( 1 1)? | busl 1 1 | mariadb com bsl11
+cc0 | cc0( 1 0)?( universal)? | cc0 1 0 | creativecommons org publicdomain zero
+cc-by-nc-nd | (cc|creative commons) (by nc nd|attribution non ?commercial no ?deriv(ative|ative work)?s) | cc by nc nd [1-4] 0 | creativecommons org licenses by nc nd
+cc-by-nc-sa | (cc|creative commons) (by nc sa|attribution non ?commercial share ?alike) | cc by nc sa [1-4] 0 | creativecommons org licenses by nc sa
+cc-by-nc | (cc|creative commons) (by nc|attribution non ?commercial) | cc by nc [1-4] 0 | creativecommons org licenses by nc
+cc-by-nd | (cc|creative commons) (by nd|attribution no ?deriv(ative|ative work)?s) | cc by nd [1-4] 0 | creativecommons org licenses by nd
+cc-by-sa | (cc|creative commons) (by sa|attribution share ?alike) | cc by sa [1-4] 0 | creativecommons org licenses by sa
+cc-by | (cc by|creative commons attribution) | cc by [1-4] 0 | creativecommons org licenses by
+cddl-1 | common development and distribution license( version)?( 1( [01])?)? | cddl 1 [01] | opensource org licenses cddl
+cecill-2 | cecill( free software)?( license)?( agreement)?( v?2( [01])?)? | cecill 2 [01] | cecill info licences
+cpl-1 | common public license( version)?( 1( 0)?)? | cpl 1 0 | opensource org licenses cpl
+ecl-2 | educational community license( version)?( 2( 0)?)? | ecl 2 0 | opensource org licenses ecl
+epl-1 | eclipse public license( version)?( v)? ?1( 0)? | epl 1 0 | eclipse org legal epl v10
+epl-2 | eclipse public license( version)?( v)? ?2( 0)? | epl 2 0 | eclipse org legal epl 2 0
+eupl-1 | european union public licen[cs]e( version)?( v?1( [12])?)? | eupl 1 [12] | joinup ec europa eu collection eupl
+gfdl-1 | (gnu )?free documentation license( version)?( v?1( [1-3])?)? | gfdl 1 [1-3]( only| or later)? | gnu org licenses fdl
+lgpl-2 | (gnu )?(lesser|library) general public license( version)? v?2( [01])? | lgpl 2 [01]( only| or later)? | gnu org licenses (old licenses )?lgpl 2
+lgpl-3 | (gnu )?lesser general public license( version)? v?3( 0)? | lgpl 3 0( only| or later)? | gnu org licenses lgpl 3 0
+lgpl | (gnu )?(lesser|library) general public licen[cs]e | lgpl | gnu org licenses lgpl
+gpl-1 | (gnu )?general public license( version)? v?1( 0)? | gpl 1 0( only| or later)? | gnu org licenses gpl 1 0
+gpl-2 | (gnu )?general public license( as published by the free software foundation)?( either)?( version)? v?2( 0)? | gpl 2 0( only| or later)? | gnu org licenses gpl 2 0
+gpl-3 | (gnu )?general public license( as published by the free software foundation)?( either)?( version)? v?3( 0)? | gpl 3 0( only| or later)? | gnu org licenses gpl 3 0
+gpl | (gnu )?general public licen[cs]e | gpl | gnu org licenses gpl
+hpnd | historical permission notice and disclaimer | hpnd | opensource org licenses hpnd
+ipl-1 | ibm public license( version)?( 1( 0)?)? | ipl 1 0 | opensource org licenses ipl
+isc | isc licen[cs]e | isc | opensource org licenses isc
+lppl-1 | latex project public license( version)?( 1( 3[abc]?)?)? | lppl 1 3[ac] | latex project org lppl
+llama | llama( [234]( [123])?)? community license( agreement)? | llama [234] | llama com license
+mit-0 | mit( license)? no attribution | mit 0 | opensource org licenses mit 0
+mit | (mit|expat|mit x11|x11)( style)? licen[cs]e | mit | opensource org licenses mit
+mpl-1 | mozilla public license( version)?( v)? ?1( [01])? | mpl 1 [01] | mozilla org mpl 1 [01]
+mpl-2 | mozilla public license( version)?( v)? ?2( 0)? | mpl 2 0 | mozilla org mpl 2 0
+ms-pl | microsoft public license | ms pl | opensource org licenses ms pl
+ms-rl | microsoft reciprocal license | ms rl | opensource org licenses ms rl
+mulan-2 | mulan (psl|permissive software license)( version)?( v?2)? | mulanpsl 2 0 | license coscl org cn mulanpsl2
+ncsa | (university of illinois )?ncsa( open source)? license | ncsa | opensource org licenses ncsa
+odbl-1 | open (data commons open )?database license( v?1( 0)?)? | odbl 1 0 | opendatacommons org licenses odbl
+odc-by-1 | open data commons attribution license( v?1( 0)?)? | odc by 1 0 | opendatacommons org licenses by
+ofl-1 | (sil )?open font license( version)?( 1( [01])?)? | ofl 1 [01] | scripts sil org ofl
+openrail | (openrail|open rail|responsible ai)( m)? license | openrail | licenses ai ai licenses
+osl-3 | open software license( version)?( v?3( 0)?)? | osl 3 0 | opensource org licenses osl 3 0
+pddl-1 | public domain dedication and license | pddl 1 0 | opendatacommons org licenses pddl
+php-3 | php license( version)?( 3( 01?)?)? | php 3 01? | php net license 3
+postgresql | postgresql licen[cs]e | postgresql | opensource org licenses postgresql
+psf-2 | python software foundation license( version)?( 2)? | (psf|python) 2 0 | docs python org 3 license
+public-domain | (in|into|to) the public domain | public domain | creativecommons org publicdomain mark
+qpl-1 | q public license( version)?( 1( 0)?)? | qpl 1 0 | opensource org licenses qtpl
+ruby | ruby license | ruby | ruby lang org en about license
+sspl-1 | server side public license( version)?( v?1)? | sspl 1 0 | mongodb com licensing server side public license
+unlicense | (the unlicense|unlicense license) | unlicense | unlicense org
+upl-1 | universal permissive license( version)?( v?1( 0)?)? | upl 1 0 | opensource org licenses upl
+vim | vim license | vim | vimhelp org uganda txt
+w3c | w3c software( notice and)?( document)? license | w3c( 20150513)? | w3 org consortium legal
+wtfpl | (do what the f[a-z]* you want to public license|wtfpl) | wtfpl | wtfpl net
+zlib | zlib( libpng)? license | zlib( acknowledgement)? | opensource org licenses zlib
+zpl-2 | zope public license( version)?( 2( [01])?)? | zpl 2 [01] | opensource org licenses zpl
+all-rights-reserved | all rights reserved | licenseref proprietary | all rights reserved
 """
 
 #: The kinds of rules by priority: confidence, and the pattern around a license's words.
@@ -113,17 +116,57 @@ GRANT_WORDS = "(licensed|released|distributed|available|published|provided|used|
 
 
 def rules() -> list[tuple[str, str, str, float]]:
-    """All rules in the order of their priority: label, keyword, pattern over words, confidence."""
+    """All rules in the order of their priority: label, pattern over words, part of it to take keywords from, confidence."""
     table = [[x.strip() for x in line.split(" | ")] for line in LICENSES.strip().splitlines()]
-    first_word = lambda words: words.split(" ")[0].strip("()").split("|")[0]
+    tag = "spdx license identifier "
     return [
-        *((label, "spdx", f"spdx license identifier {tag}", TAG) for label, _, _, tag, _ in table),
-        *((label, first_word(url), url, ADDRESS) for label, _, _, _, url in table),
-        *((label, key, GRANT_WORDS + name, GRANT) for label, key, name, _, _ in table),
-        *((label, key, name, NAME) for label, key, name, _, _ in table),
+        *((label, tag + spdx, tag + spdx, TAG) for label, _, spdx, _ in table),
+        *((label, url, url, ADDRESS) for label, _, _, url in table),
+        *((label, GRANT_WORDS + name, name, GRANT) for label, name, _, _ in table),
+        *((label, name, name, NAME) for label, name, _, _ in table),
     ]
 
 
+def _spellings(pattern: str, at: int = 0) -> tuple[list[str], int]:
+    """All alternatives of a pattern from ``at`` on, with a zero character for what may vary, and where they end."""
+    done, open_ones = [], [""]
+    while at < len(pattern) and pattern[at] != ")":
+        if pattern[at] == "|":
+            done, open_ones, at = done + open_ones, [""], at + 1
+            continue
+        if pattern[at] == "(":
+            part, at = _spellings(pattern, at + 1)
+        elif pattern[at] == "[":
+            part, at = ["\0"], pattern.index("]", at)
+        else:
+            part = [pattern[at]]
+        at += 1
+        if pattern[at : at + 1] in ("?", "*"):
+            # whole words that may be missing leave the blank before the next word
+            part, at = ["\0 " if len(part[0]) > 1 and part[0].endswith(" ") else "\0"], at + 1
+        open_ones = [x + y for x in open_ones for y in part]
+    return done + open_ones, at
+
+
+def keywords(pattern: str) -> list[str]:
+    """Strings that start at the blank before a word; whatever the pattern matches holds one of them.
+
+    There is one for each alternative: its longest fixed part, not counting "licen",
+    which tells little.
+    """
+    fixed = (re.findall(" [^\0]+", words) for words in _spellings(f" {pattern} ")[0])
+    return _shortest(max(parts, key=lambda x: len(x.replace("licen", ""))) for parts in fixed)
+
+
+def _shortest(words: Iterable[str]) -> list[str]:
+    """``words`` without those that begin with another one."""
+    kept: list[str] = []
+    for word in sorted(set(words)):
+        if not kept or not word.startswith(kept[-1]):
+            kept.append(word)
+    return kept
+
+
 def plain_words(text: Column) -> Column:
     """The words of a text in lower case (A-Z only), each after a blank, and a blank at the end."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -175,7 +218,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     gate = F.lit(False)
     for word in GATE:
         gate = gate | F.contains(lower, F.lit(word))
-    table = F.array(*[F.struct(F.lit(k).alias("place"), F.lit(a).alias("label"), F.lit(f" {b}").alias("keyword"), F.lit(c).alias("pattern"), F.lit(d).alias("confidence")) for k, (a, b, c, d) in enumerate(rules())])
+    table = F.array(*[
+        F.struct(F.lit(k).alias("place"), F.lit(label).alias("label"), F.array(*map(F.lit, keywords(part))).alias("keywords"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("confidence"))
+        for k, (label, pattern, part, sure) in enumerate(rules())
+    ])
     phrase = f" (?:{'|'.join(PHRASES)})(?= )"
     words, found = F.col("_words"), F.col("_found")
     said = [F.when(F.contains(words, F.lit(f" {phrase} ")), F.lit(label)) for phrase, label in PHRASES.items()]
@@ -184,7 +230,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     return (
         docs.withColumn("n_words", F.regexp_count(text, F.lit(WORD)).cast("long"))
         .withColumn("_words", F.when(gate, plain_words(text)))
-        .withColumn("_found", F.flatten(F.transform(F.filter(table, lambda r: F.contains(words, r["keyword"])), lambda r: _spans(words, r))))
+        .withColumn("_found", F.flatten(F.transform(F.filter(table, lambda r: F.exists(r["keywords"], lambda x: F.contains(words, x))), lambda r: _spans(words, r))))
         .withColumn("detections", F.when(F.size(found) > 0, _settled(found)))
         .withColumn("n_base", F.coalesce(F.regexp_count(words, F.lit(phrase)), F.lit(0)).cast("long"))
         .withColumn("first_word", F.when(has_phrase, _words_in(F.regexp_extract(words, f"(?s)^(.*?){phrase}", 1))))

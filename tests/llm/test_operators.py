@@ -93,6 +93,11 @@ def test_license_rules_settle_overlaps(spark):
         "SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
         "see https://www.mozilla.org/MPL/2.0 and the ISC license": "isc,mpl-2",
         "a licence to fish": "",
+        "License: Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+        "the GNU Library General Public License version 2": "lgpl-2",
+        "FreeBSD license": "bsd-2",
+        "Expat license": "mit",
+        "OpenRAIL license": "openrail",
     }
     found = licenses.scan_licenses(spark.createDataFrame([(k,) for k in texts], "text string")).select("text", "labels").collect()
     assert {r.text: r.labels for r in found} == texts
