@@ -3,8 +3,8 @@
 A text is cut into lower-case words joined by single blanks, so that a rule is a
 plain regular expression over words. Four kinds of rules come from each license
 of ``LICENSES``, strongest first: an SPDX tag, the address of the license text,
-a grant ("licensed under ..."), and the bare name. Words that every notice has
-gate the whole text, and each rule runs only where one of its own keywords stands.
+a grant ("licensed under ..."), and the bare name. Each rule runs only where one of its
+own keywords stands, and texts without a keyword of any rule are passed over first.
 Detections are then taken in the order of the rules; one that lies inside a
 detection taken before is dropped, as "apache license" in "licensed under the
 apache license version 2 0".
@@ -18,6 +18,7 @@ are kept, but for those named like a result, which is replaced.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterable
 
@@ -31,9 +32,6 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Exact phrases and their labels, which always count.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: A notice holds at least one of these.
-GATE = ("licen", "cc", "copyleft", "creative", "public domain", "gpl", "unlicense", "opensource", "gnu")
-
 #: label | name, as a regular expression over words | SPDX identifier in words | address in words
 LICENSES = """
 afl-3 | academic free license( version)?( v?3( 0)?)? | afl 3 0 | opensource org licenses afl 3 0
@@ -167,6 +165,13 @@ def _shortest(words: Iterable[str]) -> list[str]:
     return kept
 
 
+def gate() -> str:
+    """A pattern over words that matches wherever some rule or phrase can."""
+    starts = _shortest([*(x for _, _, part, _ in rules() for x in keywords(part)), *(f" {phrase} " for phrase in PHRASES)])
+    by_letter = itertools.groupby(starts, lambda x: x[1])
+    return f" (?:{'|'.join(f'{letter}(?:' + '|'.join(x[2:] for x in some) + ')' for letter, some in by_letter)})"
+
+
 def plain_words(text: Column) -> Column:
     """The words of a text in lower case (A-Z only), each after a blank, and a blank at the end."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -214,10 +219,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     the confidence of the surest detection, at least that of a grant for a phrase.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lower = F.lower(text)
-    gate = F.lit(False)
-    for word in GATE:
-        gate = gate | F.contains(lower, F.lit(word))
     table = F.array(*[
         F.struct(F.lit(k).alias("place"), F.lit(label).alias("label"), F.array(*map(F.lit, keywords(part))).alias("keywords"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("confidence"))
         for k, (label, pattern, part, sure) in enumerate(rules())
@@ -229,7 +230,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     join = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return (
         docs.withColumn("n_words", F.regexp_count(text, F.lit(WORD)).cast("long"))
-        .withColumn("_words", F.when(gate, plain_words(text)))
+        .withColumn("_plain", plain_words(text))
+        .withColumn("_words", F.when(F.rlike("_plain", F.lit(gate())), F.col("_plain")))
         .withColumn("_found", F.flatten(F.transform(F.filter(table, lambda r: F.exists(r["keywords"], lambda x: F.contains(words, x))), lambda r: _spans(words, r))))
         .withColumn("detections", F.when(F.size(found) > 0, _settled(found)))
         .withColumn("n_base", F.coalesce(F.regexp_count(words, F.lit(phrase)), F.lit(0)).cast("long"))
@@ -239,5 +241,5 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         .withColumn("base_labels", F.coalesce(join(F.col("_base")), F.lit("")))
         .withColumn("labels", F.coalesce(join(F.concat("_base", F.coalesce(F.transform("detections", lambda x: x["label"]), F.array().cast("array<string>")))), F.lit("")))
         .withColumn("score", F.greatest(F.coalesce(F.array_max(F.transform("detections", lambda x: x["confidence"])), F.lit(0.0)), F.when(has_phrase, GRANT).otherwise(0.0)))
-        .drop("_words", "_found", "_base")
+        .drop("_plain", "_words", "_found", "_base")
     )

@@ -103,6 +103,39 @@ def test_license_rules_settle_overlaps(spark):
     assert {r.text: r.labels for r in found} == texts
 
 
+def spellings(pattern):
+    """Texts that a pattern matches, with and without each part that may be missing."""
+    inner = re.search(r"\(([^()]*)\)(\?)?|\[(.)[^]]*(.)\]\*?|(.)\?", pattern)
+    if not inner:
+        return {pattern}
+    group, optional, first, last, letter = inner.groups()
+    options = group.split("|") if group is not None else [first, last] if first else [letter]
+    options += [""] if optional or letter else []
+    return set().union(*(spellings(pattern[: inner.start()] + x + pattern[inner.end() :]) for x in options))
+
+
+def test_each_license_rule_finds_its_notice_alone(spark):
+    rules = [(label, pattern.replace(licenses.GRANT_WORDS, "licensed under the "), pattern) for label, pattern, *_ in licenses.rules()]
+    texts = set()
+    for _, short, pattern in rules:
+        alone = spellings(short)
+        assert alone and all(re.fullmatch(pattern, x) for x in alone)
+        texts |= alone
+    compiled = [(label, re.compile(f" (?:{pattern})(?= )")) for label, _, pattern in rules]
+    want = {}
+    for text in texts:
+        kept = []
+        for label, pattern in compiled:
+            for x in pattern.finditer(f" {text} "):
+                if not any(start <= x.start() and x.end() <= end for start, end, _ in kept):
+                    kept.append((*x.span(), label))
+        phrases = {label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in f" {text} "}
+        want[text.replace(" ", "-\n")] = ",".join(sorted({label for *_, label in kept} | phrases))
+    assert len(rules) == 288 and all(want.values())
+    found = licenses.scan_licenses(spark.createDataFrame([(x,) for x in want], "text string").repartition(8)).select("text", "labels").collect()
+    assert {r.text: r.labels for r in found} == want
+
+
 def test_quality_statistics_match_brute_force(corpus, docs, empty):
     ratios = importance.fit_ratios(corpus, corpus)
     assert abs(ratios).max() < 1e-6
