@@ -144,18 +144,40 @@ def similar_paragraphs(docs: DataFrame) -> DataFrame:
 def shared_passages(docs: DataFrame) -> DataFrame:
     """One row per passage that a document shares: doc_id, start_word, end_word, keep_id, removed.
 
-    Finds that overlap are one passage; ``keep_id`` is the smallest id that has any of it.
+    Finds that overlap or touch are one passage, but those with a copy in an earlier
+    document, which go, are merged apart from those that the document keeps. So all
+    that goes has a copy that stays. ``keep_id`` is the smallest id that has any of it.
     """
-    in_text = Window.partitionBy("doc_id").orderBy("start", "end")
+    in_text = Window.partitionBy("doc_id", "removed").orderBy("start", "end")
     before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    merged = (
         shared_bands(docs)
         .union(similar_paragraphs(docs))
         .groupBy("doc_id", "start", "end")
         .agg(F.min("keep_id").alias("keep_id"))
+        .withColumn("removed", F.col("keep_id") < F.col("doc_id"))
         .withColumn("opens", F.when(F.col("start") <= before, 0).otherwise(1))
         .withColumn("passage", F.sum("opens").over(in_text))
-        .groupBy("doc_id", "passage")
+        .groupBy("doc_id", "removed", "passage")
         .agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("keep_id").alias("keep_id"))
-        .select("doc_id", "start_word", "end_word", "keep_id", (F.col("keep_id") < F.col("doc_id")).alias("removed"))
+    )
+    return _without_removed(merged)
+
+
+def _without_removed(passages: DataFrame) -> DataFrame:
+    """``passages``, with those that stay cut down to the words that no removed one covers."""
+    edges = F.explode(F.array(F.struct(F.col("start_word").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end_word").alias("at"), F.lit(-1).alias("step"))))
+    along = Window.partitionBy("doc_id").orderBy("at")
+    inside = lambda kind: F.sum(F.when(kind, F.col("step")).otherwise(0)).over(along)
+    goes = F.col("removed") & (F.col("step") == 1)
+    return (
+        passages.select("doc_id", "end_word", "keep_id", "removed", edges.alias("edge"))
+        .select("doc_id", "end_word", "keep_id", "removed", "edge.*")
+        .withColumn("next", F.lead("at").over(along))
+        .withColumn("stays", (inside(F.col("removed")) == 0) & (inside(~F.col("removed")) > 0) & (F.col("at") < F.col("next")))
+        .where(goes | F.col("stays"))
+        .select(
+            "doc_id", F.col("at").alias("start_word"), F.when(goes, F.col("end_word")).otherwise(F.col("next")).alias("end_word"),
+            F.when(goes, F.col("keep_id")).otherwise(F.col("doc_id")).alias("keep_id"), goes.alias("removed"),
+        )
     )

@@ -45,7 +45,7 @@ def empty(docs):
 
 
 def rows(df, *columns):
-    return collections.Counter(tuple(r) for r in df.select(*columns).collect())
+    return collections.Counter(tuple(r) for r in df.select(*columns or "*").collect())
 
 
 def test_mix_comes_near_its_targets(corpus, docs, empty):
@@ -240,6 +240,13 @@ def test_shared_passages_are_found(corpus, docs, empty):
     assert substring_dedup.shared_passages(empty).count() == 0
 
 
+def test_text_is_removed_only_where_a_copy_stays(spark):
+    first, second = (" ".join(f"{name}{k}" for k in range(60)) for name in ("oats", "rye"))
+    texts = [(1, first), (5, f"{first}\n{second}"), (9, second)]
+    found = substring_dedup.shared_passages(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert rows(found) == collections.Counter([(1, 0, 60, 1, False), (5, 0, 60, 1, True), (5, 60, 120, 5, False), (9, 0, 60, 5, True)])
+
+
 def test_classifiers_hold_on_unseen_documents(spark, corpus, docs, empty, sf01):
     large = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
