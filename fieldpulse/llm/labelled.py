@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents, on which classifiers are fitted."""
+"""Documents with their labels, whole or as bounded samples, on which classifiers are fitted."""
 
 from __future__ import annotations
 
@@ -11,6 +11,19 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
+def _by_id(labels: DataFrame, label: str, allowed: Column | None) -> DataFrame:
+    return (
+        labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & (F.lit(True) if allowed is None else allowed))
+        .groupBy("doc_id")
+        .agg(F.max(label).cast("int").alias("label"))
+    )
+
+
+def with_labels(docs: DataFrame, labels: DataFrame, label: str, allowed: Column | None = None) -> DataFrame:
+    """All ``docs`` with a column ``label``, which is null where there is none; labels are read as in ``sample``."""
+    return docs.select("doc_id", "text").join(_by_id(labels, label, allowed), "doc_id", "left")
+
+
 def sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, allowed: Column | None = None) -> DataFrame:
     """``docs`` with a column ``label``, for at most ``max_rows`` labelled ids in a fixed random order.
 
@@ -18,11 +31,5 @@ def sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, allowe
     broadcast, which the bound makes safe (16 bytes each). Where an id has several
     labels, the largest counts; null ids and labels are left out.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & (F.lit(True) if allowed is None else allowed))
-        .groupBy("doc_id")
-        .agg(F.max(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
+    chosen = _by_id(labels, label, allowed).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

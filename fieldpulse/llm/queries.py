@@ -25,9 +25,9 @@ def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.Model:
-    """Trained on labelled ``docs``, without the fourth of ids that is held out."""
-    kept_out = labelled.in_fold(F.col("doc_id"), 4, 2)
-    return toxicity.fit(labelled.sample(docs, read(spark, sf_dir, "labels"), "toxic", toxicity.MAX_LABELLED, ~kept_out))
+    """Trained on all ``docs`` and their labels, without those of the fourth of ids that is held out."""
+    labels, learnt = read(spark, sf_dir, "labels"), ~labelled.in_fold(F.col("doc_id"), 4, 2)
+    return toxicity.fit(labelled.with_labels(docs, labels, "toxic", learnt), labelled.sample(docs, labels, "toxic", toxicity.MAX_LABELLED, learnt))
 
 
 def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -247,6 +247,14 @@ def test_text_is_removed_only_where_a_copy_stays(spark):
     assert rows(found) == collections.Counter([(1, 0, 60, 1, False), (5, 0, 60, 1, True), (5, 60, 120, 5, False), (9, 0, 60, 5, True)])
 
 
+def test_toxicity_counts_all_documents_and_labels(spark, corpus, sf001, monkeypatch):
+    whole = queries.toxicity_model(spark, corpus, sf001)
+    monkeypatch.setattr(toxicity, "MAX_LABELLED", 40)
+    small = queries.toxicity_model(spark, corpus, sf001)
+    assert len(whole.words) > 0
+    assert [x.tolist() for x in whole[:4]] == [x.tolist() for x in small[:4]]
+
+
 def test_classifiers_hold_on_unseen_documents(spark, corpus, docs, empty, sf01):
     large = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
