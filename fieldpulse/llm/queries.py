@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.llm import byte_bpe, exact_dedup, importance, jaccard_join, labelled, licenses, mixing, rule_ensemble, substring_dedup, toxicity, warc
+from fieldpulse.llm import byte_bpe, chat, exact_dedup, importance, jaccard_join, labelled, licenses, merkle, mixing, rule_ensemble, substring_dedup, toxicity, warc
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -96,3 +96,28 @@ def link_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages that several documents share, and which of them go."""
     return substring_dedup.shared_passages(read(spark, sf_dir, "documents"))
+
+
+def verify_documents(leaves: DataFrame) -> DataFrame:
+    """Which documents still match the manifest of their digests.
+
+    ``leaves`` has ``doc_id``, ``lang``, the recorded digest ``leaf`` and ``seen``, the
+    digest found later, null where it is the same.
+    """
+    proved = merkle.manifest(leaves, "lang", "doc_id")
+    folded = merkle.fold(F.coalesce("seen", "leaf"), F.col("proof"))
+    found = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations written as one example per reply, with digests of what the examples say and teach."""
+    spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chat.read_back(chat.reply_examples(turns)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(spoken, 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
