@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.llm import byte_bpe, chat, exact_dedup, importance, jaccard_join, labelled, licenses, merkle, mixing, rule_ensemble, substring_dedup, toxicity, warc
+from fieldpulse.llm import byte_bpe, chat, divergence, exact_dedup, importance, jaccard_join, labelled, licenses, merkle, mixing, rule_ensemble, substring_dedup, toxicity, warc
+from fieldpulse.operators.validation import filter_barrier
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -105,9 +106,11 @@ def verify_documents(leaves: DataFrame) -> DataFrame:
     digest found later, null where it is the same.
     """
     proved = merkle.manifest(leaves, "lang", "doc_id")
+    # Behind the barrier each proof is put together once, and each root folded once.
+    proved = filter_barrier(proved.select("doc_id", "leaf", "seen", "proof", "subroot", "root"))
     folded = merkle.fold(F.coalesce("seen", "leaf"), F.col("proof"))
     found = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"), folded.alias("folded_root"))
-    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+    return filter_barrier(found).withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -121,3 +124,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.sha2("learnt", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def audit_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return divergence.audit(read(spark, sf_dir, "documents"))
