@@ -34,7 +34,7 @@ from fieldpulse.llm import text as T
 MIN_DOCUMENTS = 3  # of a language that have a kept term
 TOP_TERMS = 200  # listed per source
 SCALE = 1_000_000_000  # shares are in billionths
-BLOCK_CELLS = 1 << 21
+BLOCK_CELLS = 1 << 18
 SLICE_BYTES = 1 << 23
 
 LETTERS = T.byte_table([*range(65, 91), *range(97, 123), *range(128, 256)])

@@ -41,7 +41,7 @@ def plain_audit(rows: list[tuple], top: int) -> list[tuple]:
     return sorted(found)
 
 
-@pytest.mark.parametrize("cells", [40, 1 << 21])
+@pytest.mark.parametrize("cells", [40, 1 << 18])
 def test_audit_matches_a_plain_count(spark, monkeypatch, cells):
     monkeypatch.setattr(divergence, "BLOCK_CELLS", cells)
     words = ["barley", "Barley", "barleywine", "barleywines", "ÄHRE", "ähre", "日本語", "oats", "a", "b2c", "oat", "x" * 300, "x" * 299 + "y"]
