@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.windows import flatten_window, window_of
@@ -84,6 +84,40 @@ def approx_active_sensors(known: DataFrame, size: str = "1 hour") -> DataFrame:
     return windowed(known, "timestamp", size, ["zoneId"], [estimate.alias("approx_active_sensors")])
 
 
+def zone_conditions(known: DataFrame, measures: Sequence[str], size: str = "1 minute") -> DataFrame:
+    """Mean of each of ``measures`` per zone and window, side by side.
+
+    ``known`` stacks readings of several kinds, with null for what a kind doesn't measure.
+    So there is one aggregation and no join, a mean rests on its own kind alone, and it is
+    null where the zone has no reading of that kind in the window.
+    """
+    return windowed(known, "timestamp", size, ["zoneId"], [F.avg(m).alias(f"avg_{m}") for m in measures])
+
+
+def deviation_from_zone(known: DataFrame, measures: Sequence[str] = ("temperature", "humidity"), size: str = "1 hour") -> DataFrame:
+    """Per sensor and window, its means and those over the readings of its zone's other sensors.
+
+    Readings are first summed per sensor. The sums of the others are running sums over
+    the sensors before it and over those after it, never a total with its own part taken
+    away, so a sensor's values have no effect on what it is compared with, not even by
+    rounding. Without other sensors in the zone and window the ``others_`` means are null.
+    """
+    per_sensor = known.groupBy(window_of("timestamp", size).alias("window"), "zoneId", "sensorId").agg(
+        F.count(F.lit(1)).alias("reading_count"), *[F.sum(m).alias(f"_{m}") for m in measures]
+    )
+    in_zone = Window.partitionBy("window", "zoneId")
+    sides = [in_zone.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("sensorId"), F.desc("sensorId"))]
+
+    def others(column: str) -> Column:
+        before, after = (F.coalesce(F.sum(column).over(side), F.lit(0)) for side in sides)
+        return before + after
+
+    summed = per_sensor.select("*", others("reading_count").alias("_n"), *[others(f"_{m}").alias(f"_others{m}") for m in measures])
+    own = [(F.col(f"_{m}") / F.col("reading_count")).alias(f"avg_{m}") for m in measures]
+    rest = [F.when(F.col("_n") > 0, F.col(f"_others{m}") / F.col("_n")).alias(f"others_avg_{m}") for m in measures]
+    return flatten_window(summed.select("window", "zoneId", "sensorId", "reading_count", *own, *rest))
+
+
 def shift_event_time(messages: DataFrame, delay: str = "5 seconds", id_col: str = "msg_offset") -> DataFrame:
     """Records as numbered events timed ``delay`` before the record time.
 

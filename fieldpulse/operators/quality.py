@@ -7,6 +7,8 @@ messages by reason, and reconcile what was read against what was landed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,14 @@ def resent_payloads(labelled: DataFrame) -> DataFrame:
     return per_value.where(F.col("records") > 1)
 
 
+def finite(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Readings whose ``measures`` are all finite numbers."""
+    infinite = F.lit(float("inf"))
+    for m in measures:
+        readings = readings.where(~F.isnan(m) & (F.abs(m) != infinite))
+    return readings
+
+
 def non_finite(valid: DataFrame) -> DataFrame:
     """Valid readings whose temperature or humidity is NaN or infinite."""
 

@@ -269,23 +269,26 @@ def parse_temperature_humidity(messages: DataFrame, now: str | datetime | Column
     return checked.select("sensorId", "temperature", "humidity", "timestamp", F.lit(None).cast("string").alias("zoneId"))
 
 
-def parse_envelope_timed(messages: DataFrame, kind: SensorKind) -> DataFrame:
+def parse_envelope_timed(messages: DataFrame, kind: SensorKind, keep: Sequence[str] = ()) -> DataFrame:
     """Strict ingest for kinds stamped with the envelope time (CO2, soil).
 
     Every payload must be non-null, have ``kind.n_fields`` fields and numeric
     measurements (same number rule as temperature); otherwise the job fails.
-    The id is taken as sent, unchecked, and the payload's time is ignored.
+    The id is taken as sent, unchecked, and the payload's time is ignored. ``keep``
+    carries further message columns along, after the others.
     """
     expected = kind.n_fields
     split = messages.select(
         "value",
         "timestamp",
+        *keep,
         payload_fields(F.col("value")).alias("_fields"),
     )
     fields = F.col("_fields")
     counted = split.select(
         "value",
         "timestamp",
+        *keep,
         field_count(F.col("value"), fields).alias("n_fields"),
         F.get(fields, 0).alias("sensorId"),
         *[F.get(fields, i + 1).alias(f"_m{i}") for i in range(len(kind.measures))],
@@ -293,6 +296,7 @@ def parse_envelope_timed(messages: DataFrame, kind: SensorKind) -> DataFrame:
     numbers = counted.select(
         "value",
         "timestamp",
+        *keep,
         "n_fields",
         "sensorId",
         *[java_number(strip_edges(F.col(f"_m{i}"))).alias(m) for i, m in enumerate(kind.measures)],
@@ -306,7 +310,7 @@ def parse_envelope_timed(messages: DataFrame, kind: SensorKind) -> DataFrame:
     columns = [F.col("sensorId"), *[F.col(m) for m in kind.measures], F.col("timestamp")]
     if kind.zone_column:
         columns.append(F.lit(None).cast("string").alias("zoneId"))
-    return checked.select(*columns)
+    return checked.select(*columns, *keep)
 
 
 def check_field_count(messages: DataFrame) -> DataFrame:

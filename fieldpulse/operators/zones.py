@@ -43,6 +43,22 @@ def add_zone(
     return joined.select(*cols)
 
 
+def add_zone_at(readings: DataFrame, history: DataFrame, key: str = "sensorId", time: str = "timestamp") -> DataFrame:
+    """Set ``zoneId`` to the zone where the sensor stood at the reading's time.
+
+    ``history`` has ``sensor_id``, ``zone_id`` and ``valid_from``, with an entry for each
+    move. The latest entry at or before the reading counts; without one, or if its zone
+    is null, the zone is ``'unknown'``. Entries are first gathered into one sorted array per
+    sensor, so each reading meets one row and none is doubled or lost, however often a
+    sensor moves. An existing ``zoneId`` is overwritten in place, otherwise it is appended.
+    """
+    moves = history.groupBy(F.col("sensor_id").alias("_moved")).agg(F.sort_array(F.collect_list(F.struct("valid_from", "zone_id"))).alias("_moves"))
+    joined = readings.join(moves, readings[key] == moves["_moved"], "left")
+    so_far = F.filter("_moves", lambda move: move["valid_from"] <= readings[time])
+    zone = F.coalesce(F.try_element_at(so_far, F.lit(-1))["zone_id"], F.lit(UNKNOWN_ZONE))
+    return joined.withColumn("zoneId", zone).select(*dict.fromkeys([*readings.columns, "zoneId"]))
+
+
 def known_zone(zoned: DataFrame) -> DataFrame:
     """Readings whose sensor is mapped to a zone."""
     return zoned.where(F.col("zoneId") != UNKNOWN_ZONE)

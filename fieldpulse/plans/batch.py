@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldpulse.kinds import CO2, SOIL_MOISTURE, TEMPERATURE_HUMIDITY, SensorKind
+from fieldpulse.kinds import CO2, KINDS, SOIL_MOISTURE, TEMPERATURE_HUMIDITY, SensorKind
 from fieldpulse.operators import aggregates, latency, quality, validation, zones
 from fieldpulse.sources import wire
 from fieldpulse.sources.topics import ZONE_TABLE, labelled_topics, read_messages, read_zones, table_path
@@ -230,6 +230,28 @@ def avg_soil_moisture_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.windowed_mean(_zoned_kind(spark, data_dir, SOIL_MOISTURE), "soilMoisture", ["zoneId"])
 
 
+def unified_zone_conditions(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
+    """Mean temperature, humidity, CO2 and soil moisture side by side, per mapped zone and minute."""
+    readings = validation.valid_readings(th_messages(spark, data_dir), now).select("sensorId", "timestamp", "temperature", "humidity")
+    for kind in (CO2, SOIL_MOISTURE):
+        parsed = parsed_kind(spark, data_dir, kind).select("sensorId", "timestamp", *kind.measures)
+        readings = readings.unionByName(parsed, allowMissingColumns=True)
+    known = zones.known_zone(zones.add_zone(readings, registry(spark, data_dir)))
+    return aggregates.zone_conditions(known, [m for kind in KINDS for m in kind.measures])
+
+
+def sensor_zone_deviation(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
+    """Hourly means of each sensor against those of its zone's other sensors, to find probes that read wrong."""
+    known = known_readings(spark, data_dir, now)
+    return aggregates.deviation_from_zone(quality.finite(known, ("temperature", "humidity")))
+
+
+def zone_at_reading_time(spark: SparkSession, data_dir: str, history: DataFrame, now: Now = None) -> DataFrame:
+    """Valid readings with the zone where their sensor stood at the time, by a ``history`` of moves."""
+    valid = validation.valid_readings(th_messages(spark, data_dir), now).select("sensorId", "temperature", "humidity", "timestamp")
+    return zones.add_zone_at(valid, history)
+
+
 def shift_event_time(spark: SparkSession, data_dir: str, delay: str = "5 seconds") -> DataFrame:
     """Broker records as events timed ``delay`` before the record time."""
     return aggregates.shift_event_time(th_messages(spark, data_dir), delay)

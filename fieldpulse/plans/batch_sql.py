@@ -99,21 +99,24 @@ WITH m AS (
 """
 
 
-def _kind(table: str, measure: str) -> str:
-    """Parsed rows of an envelope-timed kind (three fields, numeric second)."""
-    return f"""
-WITH k AS (
-    SELECT string_split(regexp_replace(value, ',+$', ''), ',') AS parts, value, timezone('UTC', "timestamp") AS ts
+def _kind_rows(table: str, measure: str, name: str) -> str:
+    """Expressions that give the parsed rows of an envelope-timed kind (three fields, numeric second) as ``name``."""
+    return f"""{name}_fields AS (
+    SELECT string_split(regexp_replace(value, ',+$', ''), ',') AS parts, value, timezone('UTC', "timestamp") AS ts, msg_partition, msg_offset
     FROM {table}
-), parsed AS (
+), {name} AS (
     SELECT parts[1] AS sensorId,
            {_number("regexp_replace(parts[2], '" + _EDGES + "', '', 'g')")} AS {measure},
-           ts AS "timestamp"
-    FROM k
+           ts AS "timestamp", msg_partition, msg_offset
+    FROM {name}_fields
 )
 """
 
 
+def _kind(table: str, measure: str) -> str:
+    return "WITH " + _kind_rows(table, measure, "parsed")
+
+
 def _bucket(size: str, col: str = '"timestamp"') -> str:
     return f"time_bucket(INTERVAL '{size}', {col}, TIMESTAMP '1970-01-01')"
 
@@ -406,6 +409,44 @@ SELECT zoneId, CAST("timestamp" AS DATE) AS day, count(*) AS reading_count, coun
 FROM delayed GROUP BY ALL
 """
 
+SENSOR_ZONE_DEVIATION = VALIDATED + f"""
+, readings AS (
+    SELECT {_bucket("1 hour")} AS windowStart, zoneId, sensorId, temperature, humidity
+    FROM known WHERE isfinite(temperature) AND isfinite(humidity)
+), sensors AS (
+    SELECT windowStart, zoneId, sensorId, count(*) AS n, avg(temperature) AS t, avg(humidity) AS h FROM readings GROUP BY ALL
+)
+SELECT s.windowStart, s.windowStart + INTERVAL '1 hour' AS windowEnd, s.zoneId, s.sensorId, any_value(s.n) AS reading_count,
+       any_value(s.t) AS avg_temperature, any_value(s.h) AS avg_humidity,
+       avg(r.temperature) AS others_avg_temperature, avg(r.humidity) AS others_avg_humidity
+FROM sensors s LEFT JOIN readings r ON r.windowStart = s.windowStart AND r.zoneId = s.zoneId AND r.sensorId <> s.sensorId
+GROUP BY s.windowStart, s.zoneId, s.sensorId
+"""
+
+UNIFIED_ZONE_CONDITIONS = VALIDATED + f"""
+, {_kind_rows("co2_messages", "co2Level", "co2")}, {_kind_rows("soil_messages", "soilMoisture", "soil")}, stacked AS (
+    SELECT sensorId, "timestamp", temperature, humidity, NULL::DOUBLE AS co2Level, NULL::DOUBLE AS soilMoisture FROM valid
+    UNION ALL SELECT sensorId, "timestamp", NULL, NULL, co2Level, NULL FROM co2
+    UNION ALL SELECT sensorId, "timestamp", NULL, NULL, NULL, soilMoisture FROM soil
+)
+SELECT {_bucket("1 minute")} AS windowStart, {_bucket("1 minute")} + INTERVAL '1 minute' AS windowEnd, zone_id AS zoneId,
+       avg(temperature) AS avg_temperature, avg(humidity) AS avg_humidity, avg(co2Level) AS avg_co2Level, avg(soilMoisture) AS avg_soilMoisture
+FROM stacked JOIN sensor_zones ON sensor_id = sensorId WHERE zone_id <> 'unknown' GROUP BY ALL
+"""
+
+LATEST_SENSOR_STATE = VALIDATED + f"""
+, {_kind_rows("co2_messages", "co2Level", "co2")}, {_kind_rows("soil_messages", "soilMoisture", "soil")}, th AS (
+    SELECT DISTINCT ON (sensorId) sensorId, temperature, humidity, "timestamp" AS th_time FROM valid
+    ORDER BY sensorId, "timestamp" DESC, envelope_time DESC, msg_partition DESC, msg_offset DESC
+), last_co2 AS (
+    SELECT DISTINCT ON (sensorId) sensorId, co2Level, "timestamp" AS co2_time FROM co2 ORDER BY sensorId, "timestamp" DESC, msg_partition DESC, msg_offset DESC
+), last_soil AS (
+    SELECT DISTINCT ON (sensorId) sensorId, soilMoisture, "timestamp" AS soil_time FROM soil ORDER BY sensorId, "timestamp" DESC, msg_partition DESC, msg_offset DESC
+)
+SELECT sensorId, coalesce(zone_id, 'unknown') AS zoneId, temperature, humidity, th_time, co2Level, co2_time, soilMoisture, soil_time
+FROM th FULL JOIN last_co2 USING (sensorId) FULL JOIN last_soil USING (sensorId) LEFT JOIN sensor_zones ON sensor_id = sensorId
+"""
+
 BY_QUERY: dict[str, str] = {
     "check_field_count": CHECK_FIELD_COUNT,
     "check_sensor_id": CHECK_SENSOR_ID,
@@ -434,6 +475,8 @@ BY_QUERY: dict[str, str] = {
     "avg_soil_moisture_by_sensor": AVG_SOIL_MOISTURE_BY_SENSOR,
     "avg_co2_by_zone": AVG_CO2_BY_ZONE,
     "avg_soil_moisture_by_zone": AVG_SOIL_MOISTURE_BY_ZONE,
+    "unified_zone_conditions": UNIFIED_ZONE_CONDITIONS,
+    "sensor_zone_deviation": SENSOR_ZONE_DEVIATION,
     "parse_co2": PARSE_CO2,
     "parse_soil_moisture": PARSE_SOIL_MOISTURE,
     "shift_event_time": SHIFT_EVENT_TIME,

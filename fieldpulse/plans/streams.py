@@ -30,7 +30,7 @@ from fieldpulse.sources.tables import (
 )
 from fieldpulse.sources.topics import ZONE_TABLE, read_message_stream, read_messages, read_zones, table_path
 from fieldpulse.operators import validation, zones
-from fieldpulse.streaming import consolidation, landing, monitors, pipeline
+from fieldpulse.streaming import consolidation, landing, latest, monitors, pipeline
 from fieldpulse.streaming.sinks import await_all, drain_and_stop, read_latest_snapshot, start_table_sink
 
 Now = str | datetime | None
@@ -177,6 +177,14 @@ def sliding_message_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def latest_sensor_state(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
+    """Every sensor's zone and its last temperature, humidity, CO2 and soil moisture with their times."""
+    path = table_at(job_dir(spark, "latest_sensor_state", data_dir), "latest_sensor_state")
+    changes = latest.updates({kind: _stream(spark, data_dir, kind) for kind in KINDS}, now)
+    await_all([latest.start_latest_state(changes, path, trigger=None)])
+    return latest.read_latest_state(spark, path, _registry(spark, data_dir))
+
+
 def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three topics as one message stream of payload text and envelope time."""
     decoded = monitors.decoded_topics({kind.topic: _stream(spark, data_dir, kind) for kind in KINDS})

@@ -113,6 +113,12 @@ def start_snapshot_sink(
     return _with_trigger(writer, trigger).start()
 
 
+def start_batch_sink(df: DataFrame, path: str, write: Callable[[DataFrame, int], None], trigger: str | None) -> StreamingQuery:
+    """Hand each micro-batch to ``write``, which may get one again after a failure."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint_for(path)).foreachBatch(write)
+    return _with_trigger(writer, trigger).start()
+
+
 def start_console_sink(df: DataFrame, trigger: str | None, output_mode: str = "append", name: str | None = None) -> StreamingQuery:
     """Print each micro-batch without truncating cells (interactive monitoring)."""
     writer = df.writeStream.format("console").outputMode(output_mode).option("truncate", False)
