@@ -167,23 +167,3 @@ def layout_schema(schema: StructType, keys: tuple[str, ...]) -> StructType:
     exact = [StructField(exact_value_column(k), StringType()) for k in keys]
     parts = [StructField(k, StringType()) for k in keys]
     return StructType(data + exact + parts)
-
-
-def read_partitioned(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    keys: tuple[str, ...],
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-    only: dict[str, str] | None = None,
-) -> DataFrame:
-    """A table written with ``to_partitioned_layout``, in ``schema``'s columns with exact key values.
-
-    ``only`` maps keys to the one value wanted (``{"sensorId": "dev-1"}``); just the
-    folders of these values are opened.
-    """
-    stored = spark.read.schema(layout_schema(schema, keys)).options(**(options or {})).format(fmt).load(path)
-    for key, value in (only or {}).items():
-        stored = stored.where((F.col(key) == folder_key(F.lit(value))) & (F.col(exact_value_column(key)) == value))
-    return stored.select(*[F.col(exact_value_column(f.name)).alias(f.name) if f.name in keys else f.name for f in schema.fields])
