@@ -103,6 +103,17 @@ def normalized_id(sensor_id) -> F.Column:
     return F.translate(strip_edges(sensor_id), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def corrected_registry(zones: DataFrame) -> DataFrame:
+    """The registry with mistyped ids replaced by their normal form.
+
+    Ids that share a normal form with another row stay as they are, since it can't be
+    told which sensor is meant.
+    """
+    norm = normalized_id(F.col("sensor_id"))
+    shared = F.count(F.lit(1)).over(Window.partitionBy(norm)) > 1
+    return zones.select(F.when(shared, F.col("sensor_id")).otherwise(norm).alias("sensor_id"), "zone_id")
+
+
 def near_misses(zones: DataFrame, readings: DataFrame) -> DataFrame:
     """Registry ids that match no reading exactly but do after normalising.
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldpulse.kinds import CO2, KINDS, SOIL_MOISTURE, TEMPERATURE_HUMIDITY, SensorKind
+from fieldpulse.sources.partitioned import PartitionedTable, read_partitioned
 from fieldpulse.sources.tables import (
     JSON_EXPORT,
     MERGE_TABLE,
@@ -89,6 +90,17 @@ def consolidate_readings(spark: SparkSession, data_dir: str, now: Now = None) ->
     return consolidation.read_consolidated(spark, merge, consolidation.current_schema(spark, tables.raw))
 
 
+def rezone_landed_readings(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
+    """Correct mistyped ids in the registry, and bring the zones of consolidated readings up to date.
+
+    Returns the partitioned table's content.
+    """
+    tables, merge = _consolidated(spark, data_dir, "rezone_landed_readings", now)
+    table = PartitionedTable(merge, consolidation.current_schema(spark, tables.raw))
+    consolidation.rezone(spark, table, zones.corrected_registry(_registry(spark, data_dir)))
+    return read_partitioned(spark, table)
+
+
 def export_readings_json(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
     """Export the partitioned readings as JSON lines, partitioned the same way."""
     tables, merge = _consolidated(spark, data_dir, "export_readings_json", now)

@@ -59,3 +59,9 @@ def test_kinds_side_by_side_keep_to_themselves(spark):
     found = {r["zoneId"]: r for r in aggregates.zone_conditions(known, ["temperature", "co2Level"]).collect()}
     assert found["z"]["avg_temperature"] == 2.0 and math.isnan(found["z"]["avg_co2Level"])
     assert (found["y"]["avg_temperature"], found["y"]["avg_co2Level"]) == (None, 4.0)
+
+
+def test_only_unmistakable_ids_are_corrected(spark):
+    registry = spark.createDataFrame([(" DEV-1 ", "a"), ("dev-2", "b"), ("DEV-2", "c"), ("dev-3", None)], "sensor_id string, zone_id string")
+    corrected = {tuple(r) for r in zones.corrected_registry(registry).collect()}
+    assert corrected == {("dev-1", "a"), ("dev-2", "b"), ("DEV-2", "c"), ("dev-3", None)}
