@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 SPACE, WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 8
+ADDED = ("size", "source_size", "target", "copies", "part", "taken")
+OWN = "_own_"  # before the names of a table's own columns while a mix is planned, so that they can't clash
 SHARDS = 4096  # for all sources together, by their size
 SHARD_WORDS = 4096  # a source has no more shards than this allows
 
@@ -89,12 +91,20 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
     """``docs`` (doc_id, text, source, ...) with size, source_size, target, and what the mix takes.
 
     ``copies`` is how often the whole document is taken, ``part`` how many of its
-    first words are taken once more, ``taken`` the words of both.
+    first words are taken once more, ``taken`` the words of both. Columns of ``docs`` with
+    one of these names are replaced.
     """
+    planned = _plan(docs, weights, max_repeats, seed)
+    return planned.select(*[F.col(OWN + c).alias(c) for c in docs.columns if c not in ADDED], *ADDED)
+
+
+def _plan(docs: DataFrame, weights: Sequence[float], max_repeats: int, seed: int) -> DataFrame:
+    """The columns of ``docs`` under names that begin with ``OWN``, and those that the plan adds."""
     sized = (
-        docs.withColumn("size", word_count(F.col("text")))
-        .withColumn("source_key", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")))
-        .withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
+        docs.toDF(*[OWN + c for c in docs.columns])
+        .withColumn("size", word_count(F.col(OWN + "text")))
+        .withColumn("source_key", F.coalesce(F.concat(F.lit("="), F.col(OWN + "source")), F.lit("")))
+        .withColumn("_draw", F.xxhash64(F.lit(seed), OWN + "doc_id", "size"))
         .withColumn("_bucket", F.pmod("_draw", F.lit(SHARDS)))
     )
     cells = sized.groupBy("source_key", "_bucket").agg(F.sum("size").alias("words")).checkpoint()
@@ -120,7 +130,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
     in_shard = Window.partitionBy("source_key", "shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     places = dealt.select("source_key", "_bucket", "shard", (F.sum("words").over(in_shard) - F.col("words")).alias("_start"))
     places = places.join(plan, ["source_key", "shard"]).drop("shard").checkpoint()
-    in_bucket = Window.partitionBy("source_key", "_bucket").orderBy("_draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    in_bucket = Window.partitionBy("source_key", "_bucket").orderBy("_draw", OWN + "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     extra = F.round(F.col("quota") % F.col("blocks") * F.col("shard_words") / F.col("blocks"))
     return (
         sized.join(places, ["source_key", "_bucket"])
@@ -128,7 +138,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats:
         .withColumn("copies", F.coalesce(F.floor(F.col("quota") / F.nullif("blocks", F.lit(0))), F.lit(0)).cast("long"))
         .withColumn("part", F.when(F.col("blocks") > 0, F.least("size", F.greatest(F.lit(0), extra - F.col("_before")))).otherwise(0).cast("long"))
         .withColumn("taken", F.col("copies") * F.col("size") + F.col("part"))
-        .select(*docs.columns, "size", "source_size", "target", "copies", "part", "taken")
+        .select(*[OWN + c for c in docs.columns], *ADDED)
     )
 
 
@@ -137,13 +147,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int
 
     A document that is taken in part keeps its first words and the space between them.
     """
-    first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD}{SPACE}*)")), 1, F.col("part").cast("int")), "")
+    text = F.col(OWN + "text")
+    first_words = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"({WORD}{SPACE}*)")), 1, F.col("part").cast("int")), "")
     whole = (F.col("part") == F.col("size")) | (F.col("_turn") <= F.col("copies"))
     times = F.col("copies") + F.when(F.col("part") > 0, 1).otherwise(0)
     return (
-        plan_mix(docs, weights, max_repeats, seed)
+        _plan(docs, weights, max_repeats, seed)
         .where("taken > 0")
         .withColumn("_turn", F.explode(F.sequence(F.lit(1), times.cast("int"))))
-        .withColumn("text", F.when(whole, F.col("text")).otherwise(first_words))
-        .select(*docs.columns)
+        .withColumn(OWN + "text", F.when(whole, text).otherwise(first_words))
+        .select(*[F.col(OWN + c).alias(c) for c in docs.columns])
     )
