@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_LABELS = 4_000_000  # of 16 bytes
+
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to one of ``folds`` parts that its id, as text, is dealt to."""
@@ -20,8 +22,12 @@ def _by_id(labels: DataFrame, label: str, allowed: Column | None) -> DataFrame:
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, label: str, allowed: Column | None = None) -> DataFrame:
-    """All ``docs`` with a column ``label``, which is null where there is none; labels are read as in ``sample``."""
-    return docs.select("doc_id", "text").join(_by_id(labels, label, allowed), "doc_id", "left")
+    """The ``docs`` that have a label, with a column ``label``; labels are read as in ``sample``.
+
+    Up to ``BROADCAST_LABELS`` of them go to the texts. Only beyond that are texts shuffled.
+    """
+    known = _by_id(labels, label, allowed)
+    return docs.select("doc_id", "text").join(F.broadcast(known) if known.count() <= BROADCAST_LABELS else known, "doc_id")
 
 
 def sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, allowed: Column | None = None) -> DataFrame:

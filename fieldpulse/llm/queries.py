@@ -28,7 +28,7 @@ def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.Model:
     """Trained on all ``docs`` and their labels, without those of the fourth of ids that is held out."""
     labels, learnt = read(spark, sf_dir, "labels"), ~labelled.in_fold(F.col("doc_id"), 4, 2)
-    return toxicity.fit(labelled.with_labels(docs, labels, "toxic", learnt), labelled.sample(docs, labels, "toxic", toxicity.MAX_LABELLED, learnt))
+    return toxicity.fit(labelled.with_labels(docs, labels, "toxic", learnt), docs, labelled.sample(docs, labels, "toxic", toxicity.MAX_LABELLED, learnt))
 
 
 def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents pass the rules and read like those that people found good."""
     docs = read(spark, sf_dir, "documents")
-    trusted = labelled.sample(docs, read(spark, sf_dir, "labels"), "quality", rule_ensemble.MAX_LABELLED, F.col("quality") == 1)
+    trusted = labelled.with_labels(docs, read(spark, sf_dir, "labels"), "quality", F.col("quality") == 1)
     return importance.judge(docs, importance.fit_ratios(trusted, docs), keep=["doc_id"])
 
 
