@@ -9,6 +9,7 @@ import base64
 import collections
 import hashlib
 import itertools
+import math
 import os
 import re
 
@@ -64,6 +65,15 @@ def test_mix_comes_near_its_targets(corpus, docs, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_mix_keeps_columns_of_any_name(docs):
+    names = [*mixing.ADDED, "quota", "source_key", "shard", "blocks", "_draw", "_turn"]
+    wide = docs.select("*", *[F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names])
+    mixed = mixing.mix(wide)
+    assert mixed.columns == wide.columns
+    assert rows(mixed.drop(*names)) == rows(mixing.mix(docs))
+    assert mixed.where(" or ".join(f"{name} <> concat('{name}', doc_id)" for name in names)).isEmpty()
+
+
 def test_apportionment_gives_seats_to_the_highest_quotients(spark):
     weights = {"a": 53_000, "b": 24_000, "c": 23_000, "d": 1, "e": 0}
     seats = dict.fromkeys(weights, 0)
@@ -247,6 +257,52 @@ def test_text_is_removed_only_where_a_copy_stays(spark):
     assert rows(found) == collections.Counter([(1, 0, 60, 1, False), (5, 0, 60, 1, True), (5, 60, 120, 5, False), (9, 0, 60, 5, True)])
 
 
+def test_language_models_match_their_formulas(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MIN_DOCS", 1)
+    monkeypatch.setattr(toxicity, "MIN_PAIRS", 2)
+    # Made up for the test: 1 marks the rude texts.
+    texts = [("you mud head you mud head", 1), ("mud head", 1), ("the old barn the old barn", 0), ("you the barn", 0), (None, 0), ("old mud", None)]
+    docs = spark.createDataFrame(texts, "text string, label int")
+    model = toxicity.fit(docs.where("label is not null"), docs)
+    split = [((text or "").split(), label) for text, label in texts]
+    pairs = [collections.Counter(p for words, label in split if label == c for p in zip(words, words[1:])) for c in (0, 1)]
+    in_docs = collections.Counter(w for words, _ in split for w in set(words))
+
+    def by_word(word, c):
+        before = lambda w: sum(second == w for _, second in pairs[c])
+        backoff = 0.75 * sum(before(w) > 0 for w in in_docs) / len(pairs[c])
+        return max(before(word) - 0.75, 0) / len(pairs[c]) + backoff * in_docs[word] / sum(in_docs.values())
+
+    def by_pair(first, second, c):
+        follows = [n for (w, _), n in pairs[c].items() if w == first]
+        if not follows:
+            return by_word(second, c)
+        return max(pairs[c][first, second] - 0.75, 0) / sum(follows) + 0.75 * len(follows) / sum(follows) * by_word(second, c)
+
+    seen = {second for c in (0, 1) for _, second in pairs[c]}
+    assert sorted(model.word_ratios) == pytest.approx(sorted(math.log(by_word(w, 1) / by_word(w, 0)) for w in seen))
+    often = [p for p, n in (pairs[0] + pairs[1]).items() if n >= 2]
+    assert sorted(model.pair_ratios) == pytest.approx(sorted(math.log(by_pair(*p, 1) / by_pair(*p, 0)) for p in often))
+
+
+def test_trusted_texts_set_the_weight(spark):
+    trusted, raw = ["barley oats barley"] * 3, ["barley oats barley", "zzqz zzqz zzqz", "ü barley"]
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    grams = lambda texts: collections.Counter(b[k : k + 3] for b in (t.encode() for t in texts) for k in range(len(b) - 2))
+    bucket = lambda gram: (int.from_bytes(gram, "little") * 0x9E3779B1 & 0xFFFFFFFF) >> 16
+    counts = [collections.Counter() for _ in range(2)]
+    for count, texts in zip(counts, (trusted, raw)):
+        for gram, n in grams(texts).items():
+            count[bucket(gram)] += n
+    scale = counts[0].total() / counts[1].total()
+    ratio = lambda b: math.log((counts[0][b] + 5) / (counts[1][b] * scale + 5))
+    weight = lambda text: sum(n * ratio(bucket(g)) for g, n in grams([text]).items()) / grams([text]).total()
+    judged = importance.judge(frame(raw), importance.fit_ratios(frame(trusted), frame(raw)), min_weight=0.0)
+    found = {r.text: r.weight for r in judged.collect()}
+    assert found == pytest.approx({text: weight(text) for text in raw}, abs=1e-5)
+    assert found[raw[0]] > 0 > found[raw[1]]
+
+
 def test_toxicity_counts_all_documents_and_labels(spark, corpus, sf001, monkeypatch):
     whole = queries.toxicity_model(spark, corpus, sf001)
     monkeypatch.setattr(toxicity, "MAX_LABELLED", 40)
