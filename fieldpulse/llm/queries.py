@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldpulse.llm import byte_bpe, chat, divergence, exact_dedup, importance, jaccard_join, labelled, licenses, merkle, mixing, rule_ensemble, substring_dedup, toxicity, warc
 from fieldpulse.operators.validation import filter_barrier
+from fieldpulse.sources.tables import shared_dir
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -84,7 +85,7 @@ def score_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages in the shared checkpoint folder and read the archive back."""
-    path = f"{spark.sparkContext.getCheckpointDir()}/pages-{uuid.uuid4()}"
+    path = f"{shared_dir(spark)}/pages-{uuid.uuid4()}"
     warc.write_archive(warc.with_revisits(read(spark, sf_dir, "pages")), path)
     return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

@@ -21,6 +21,7 @@ rows that repeat a doc_id; documents without an id are left out.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,14 +29,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldpulse.llm import id_filter
 from fieldpulse.llm import jaccard_join as J
 from fieldpulse.llm import text as T
 from fieldpulse.llm.components import connected_components
+from fieldpulse.sources.tables import shared_dir
 
 SHINGLE, PERCENT = 5, 80
 LEAST_WORDS = 25
 WINDOW = 40  # shingles
 MISSED = 1e-3
+FREQUENT = 10_000  # bands at most that are joined without a shuffle
 
 
 def _sliding(values: np.ndarray, best: np.ufunc) -> np.ndarray:
@@ -55,6 +59,13 @@ def _anchors(shingles: np.ndarray) -> np.ndarray:
     return np.flatnonzero(_sliding(low, np.maximum) == shingles)
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """``table``, written to the shared folder and read again: a checkpoint at a quarter of the size."""
+    path = f"{shared_dir(table.sparkSession)}/passages-{uuid.uuid4()}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def shared_bands(docs: DataFrame) -> DataFrame:
     """25 words of any place that several documents share: doc_id, start, end (in words), keep_id."""
 
@@ -71,8 +82,17 @@ def shared_bands(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays(columns, ["band", "doc_id", "start"])
 
     rows = T.map_texts(docs.select("doc_id", "text").where("doc_id is not null"), find, "band long, doc_id long, start int")
-    shared = rows.groupBy("band").agg(F.min("doc_id").alias("keep_id"), F.max("doc_id").alias("last_id")).where("keep_id < last_id")
-    return rows.join(shared, "band").select("doc_id", "start", (F.col("start") + LEAST_WORDS).alias("end"), "keep_id")
+    shared = _written(
+        rows.groupBy("band")
+        .agg(F.min("doc_id").alias("keep_id"), F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("n"))
+        .where("keep_id < last_id")
+        .select("band", "keep_id", "n")
+    )
+    # No more than FREQUENT bands can hold this share of all places, so they can go to the rows.
+    often = F.col("n") > (shared.agg(F.sum("n")).first()[0] or 0) / FREQUENT
+    frequent = F.broadcast(shared.where(often).drop("n"))
+    rest = rows.join(frequent.select("band"), "band", "left_anti").join(shared.where(~often).drop("n"), "band")
+    return rows.join(frequent, "band").unionByName(rest).select("doc_id", "start", (F.col("start") + LEAST_WORDS).alias("end"), "keep_id")
 
 
 def _lines(piece: pa.RecordBatch) -> tuple[list[str], np.ndarray]:
@@ -82,7 +102,7 @@ def _lines(piece: pa.RecordBatch) -> tuple[list[str], np.ndarray]:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, line, start and end (in words), set_id, and MinHash keys where a task meets a set first."""
+    """doc_id, start and end (in words), set_id, and MinHash keys where a task meets a set first."""
     n_keys = J.keys_needed(PERCENT / 100, MISSED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,35 +126,44 @@ def paragraphs(docs: DataFrame) -> DataFrame:
                     keys[k] = key
             start = words.rows[long] - words.rows[of_text]
             columns = [
-                piece.column("doc_id").take(pa.array(row[long])), pa.array((long - of_text).astype(np.int32)), pa.array(start.astype(np.int32)),
+                piece.column("doc_id").take(pa.array(row[long])), pa.array(start.astype(np.int32)),
                 pa.array((start + counts[long]).astype(np.int32)), pa.array(ids[long]), pa.array([keys[k] for k in long.tolist()], pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "start", "end", "set_id", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "set_id", "keys"])
 
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, "doc_id long, line int, start int, end int, set_id long, keys array<long>")
+    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(run, "doc_id long, start int, end int, set_id long, keys array<long>")
 
 
 def _texts(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The paragraphs of ``members`` (root, set_id, doc_id, line) with their text."""
+    """One paragraph for each set of ``members`` (root, set_id): (root, set_id, text).
 
-    def cut(piece: pa.RecordBatch) -> pa.RecordBatch:
-        found = [text.split("\n")[k : k + 1] for text, k in zip(piece.column("text").to_pylist(), piece.column("line").to_pylist(), strict=True)]
-        lines = pa.array([x[0] if x else "" for x in found], pa.string())
-        return J.with_their_set(pa.RecordBatch.from_arrays([piece.column("root"), piece.column("set_id"), lines], ["root", "set_id", "text"]), SHINGLE)
+    Tasks cut them out of the texts first, so that no whole document is shuffled.
+    """
+    wanted = id_filter.bitmap_of(members.select("set_id"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for piece in T.pieces(batches):
+            lines, _ = _lines(piece)
+            lines = pa.array(lines, pa.string())
+            long = np.flatnonzero(np.diff(T.runs(*T.utf8(lines)).rows) >= LEAST_WORDS)
+            lines = lines.take(pa.array(long))
+            ids = J.set_ids(*J.shingle_sets(lines, SHINGLE))
+            taken = [bool(ok) and x not in seen and not seen.add(x) for x, ok in zip(ids.tolist(), id_filter.may_hold(wanted, ids), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids), lines], ["set_id", "text"]).filter(pa.array(taken, pa.bool_()))
 
-    rows = docs.select("doc_id", "text").where("text is not null").join(members, "doc_id").select("root", "set_id", "line", "text")
-    return T.map_texts(rows, cut, "root long, set_id long, text string").dropDuplicates(["set_id"])
+    found = docs.select("text").where("text is not null").mapInArrow(cut, "set_id long, text string")
+    return found.join(members.select("root", "set_id"), "set_id").select("root", "set_id", "text").dropDuplicates(["set_id"])
 
 
 def similar_paragraphs(docs: DataFrame) -> DataFrame:
     """Paragraphs that several documents share, exactly or nearly: doc_id, start, end, keep_id."""
-    described = paragraphs(docs).checkpoint()
-    sets = described.where("keys is not null").dropDuplicates(["set_id"]).select("set_id", "doc_id", "line", "keys")
+    described = _written(paragraphs(docs))
+    sets = described.where("keys is not null").dropDuplicates(["set_id"]).select("set_id", "keys")
     banded = sets.select("set_id", F.explode("keys").alias("band"))
     firsts = banded.groupBy("band").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).where("b < last").drop("last")
     clusters = connected_components(banded.join(firsts, "band").select(F.col("set_id").alias("a"), "b"))
-    members = clusters.withColumnRenamed("node", "set_id").join(sets.drop("keys"), "set_id")
-    groups = J.exact_groups(members, lambda some: _texts(docs, some), SHINGLE, PERCENT)
+    groups = J.exact_groups(clusters.withColumnRenamed("node", "set_id"), lambda some: _texts(docs, some), SHINGLE, PERCENT)
     each = described.groupBy("set_id").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
     named = each.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")).checkpoint()
     shared = named.groupBy("root").agg(F.min("lo").alias("keep_id"), F.max("hi").alias("last_id")).where("keep_id < last_id")

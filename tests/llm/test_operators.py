@@ -13,11 +13,12 @@ import math
 import os
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from fieldpulse.llm import byte_bpe, exact_dedup, importance, jaccard_join, labelled, licenses, mixing, queries, rule_ensemble, substring_dedup, toxicity, warc
+from fieldpulse.llm import byte_bpe, exact_dedup, id_filter, importance, jaccard_join, labelled, licenses, mixing, queries, rule_ensemble, substring_dedup, toxicity, warc
 from fieldpulse.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -250,7 +251,17 @@ def test_shared_passages_are_found(corpus, docs, empty):
     assert substring_dedup.shared_passages(empty).count() == 0
 
 
-def test_text_is_removed_only_where_a_copy_stays(spark):
+def test_id_filter_misses_no_id(spark):
+    ids = spark.range(0, 3000).select(F.xxhash64("id").alias("x")).union(spark.createDataFrame([(0,), (-1,), (2**63 - 1,)], "x long"))
+    held, others = (np.array([r["x"] for r in table.collect()]) for table in (ids, spark.range(5000, 8000).select(F.xxhash64("id").alias("x"))))
+    table = id_filter.bitmap_of(ids)
+    assert id_filter.may_hold(table, held).all() and id_filter.may_hold(table, others).sum() < 10
+    assert not id_filter.may_hold(id_filter.bitmap_of(ids.limit(0)), held).any()
+
+
+@pytest.mark.parametrize("frequent", [2, 10_000])
+def test_text_is_removed_only_where_a_copy_stays(spark, monkeypatch, frequent):
+    monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
     first, second = (" ".join(f"{name}{k}" for k in range(60)) for name in ("oats", "rye"))
     texts = [(1, first), (5, f"{first}\n{second}"), (9, second)]
     found = substring_dedup.shared_passages(spark.createDataFrame(texts, "doc_id long, text string"))
