@@ -36,8 +36,8 @@ def test_null_zone_is_unknown_and_rows_are_kept(spark):
 
 
 def test_table_and_checkpoint_paths():
-    assert table_at("./tmp/", "test") == "./tmp/test"
-    assert checkpoint_for(table_at("./tmp/", "test")) == "./tmp/test_chk"
+    assert table_at("/farm/", "soil") == "/farm/soil"
+    assert checkpoint_for(table_at("/farm/", "soil")) == "/farm/soil_chk"
 
 
 def test_encoded_messages_validate_back_to_the_same_readings(spark, sf001):

@@ -36,13 +36,13 @@ def utc(*args):
 
 
 def test_field_count_check(spark):
-    rows = validation.check_field_count(messages(spark, ["sensor1,23.5,45.2,2023-10-05 14:00:00", "sensor1,23.5,45.2"]))
+    rows = validation.check_field_count(messages(spark, ["barn-7,18.25,61.5,2022-07-19 09:41:00", "barn-7,18.25,61.5"]))
     got = {r["value"]: (r["n_fields"], r["error_code"], r["error"]) for r in rows.collect()}
-    assert got["sensor1,23.5,45.2,2023-10-05 14:00:00"] == (4, None, None)
-    assert got["sensor1,23.5,45.2"] == (
+    assert got["barn-7,18.25,61.5,2022-07-19 09:41:00"] == (4, None, None)
+    assert got["barn-7,18.25,61.5"] == (
         3,
         "format",
-        "Invalid input format: 'sensor1,23.5,45.2'. Expected 4 fields but found 3.",
+        "Invalid input format: 'barn-7,18.25,61.5'. Expected 4 fields but found 3.",
     )
 
 
@@ -56,23 +56,23 @@ def test_field_count_follows_jdk_split(spark, payload, n):
 
 def test_sensor_id_check(spark):
     rows = validation.check_sensor_id(
-        messages(spark, ["sensor_123,1,2,t", "sensor#123,1,2,t", "DEV-00-00001,1,2,t", "s\n,1,2,t", ",1,2,t", "é,1,2,t"])
+        messages(spark, ["shed_07,1,2,t", "shed#07,1,2,t", "DEV-00-00001,1,2,t", "s\n,1,2,t", ",1,2,t", "é,1,2,t"])
     )
     got = {r["sensor_field"]: r["error_code"] for r in rows.collect()}
-    assert got == {"sensor_123": None, "sensor#123": "sensor_id", "DEV-00-00001": None, "s\n": "sensor_id", "": "sensor_id", "é": "sensor_id"}
-    bad = rows.where(F.col("sensor_field") == "sensor#123").first()["error"]
-    assert bad == "Invalid sensorId: 'sensor#123'. Must be alphanumeric and can include '-' or '_'."
+    assert got == {"shed_07": None, "shed#07": "sensor_id", "DEV-00-00001": None, "s\n": "sensor_id", "": "sensor_id", "é": "sensor_id"}
+    bad = rows.where(F.col("sensor_field") == "shed#07").first()["error"]
+    assert bad == "Invalid sensorId: 'shed#07'. Must be alphanumeric and can include '-' or '_'."
 
 
 @pytest.mark.parametrize(
     "field,value",
     [
-        ("23.5", 23.5),
+        ("18.25", 18.25),
         ("1e3", 1000.0),
         (".5", 0.5),
         ("5.", 5.0),
         ("+1", 1.0),
-        (" 23.5 ", 23.5),
+        (" 18.25 ", 18.25),
         ("1d", 1.0),
         ("1.5f", 1.5),
         ("0x1p3", 8.0),
@@ -85,7 +85,7 @@ def test_sensor_id_check(spark):
         ("", None),
         ("-", None),
         ("1_000", None),
-        ("invalid-temp", None),
+        ("warm", None),
     ],
 )
 def test_numbers_follow_java_literals(spark, field, value):
@@ -100,31 +100,31 @@ def test_numbers_follow_java_literals(spark, field, value):
 
 
 def test_humidity_checked_after_temperature(spark):
-    rows = validation.check_measurements(messages(spark, ["s,23.5,invalid-humidity,t", "s,x,-,t"])).orderBy("msg_offset").collect()
+    rows = validation.check_measurements(messages(spark, ["s,18.25,damp,t", "s,x,-,t"])).orderBy("msg_offset").collect()
     assert [r["error_code"] for r in rows] == ["humidity", "temperature"]
-    assert rows[0]["error"] == "Invalid humidity: 'invalid-humidity'. Must be a number."
+    assert rows[0]["error"] == "Invalid humidity: 'damp'. Must be a number."
 
 
 @pytest.mark.parametrize(
     "text,expected",
     [
-        ("2023-10-05 14:00:00", utc(2023, 10, 5, 14)),
+        ("2022-07-19 09:41:00", utc(2022, 7, 19, 9, 41)),
         ("2023-1-5 4:0:0", utc(2023, 1, 5, 4)),
         ("2023-02-30 00:00:00", utc(2023, 3, 2)),
-        ("2023-10-05 25:61:61", utc(2023, 10, 6, 2, 2, 1)),
-        ("2023-10-05 -1:00:00", utc(2023, 10, 4, 23)),
+        ("2022-07-19 25:61:61", utc(2022, 7, 20, 2, 2, 1)),
+        ("2022-07-19 -1:00:00", utc(2022, 7, 18, 23)),
         ("2024-05-01 24:00:00", utc(2024, 5, 2)),
-        ("2023-10-05 14:00:00.1234567", utc(2023, 10, 5, 14, 0, 0, 123456)),
-        (" 2023-10-05 14:00:00.5\r", utc(2023, 10, 5, 14, 0, 0, 500000)),
-        ("2023-10-05", None),
-        ("2023-10-05 14:00", None),
-        ("2023-10-05T14:00:00", None),
-        ("2023-10-05 14:00:00Z", None),
-        ("2023-10-05 14:00:00.", None),
-        ("2023-10-05 14:00:00.1234567890", None),
+        ("2022-07-19 09:41:00.1234567", utc(2022, 7, 19, 9, 41, 0, 123456)),
+        (" 2022-07-19 09:41:00.5\r", utc(2022, 7, 19, 9, 41, 0, 500000)),
+        ("2022-07-19", None),
+        ("2022-07-19 09:41", None),
+        ("2022-07-19T09:41:00", None),
+        ("2022-07-19 09:41:00Z", None),
+        ("2022-07-19 09:41:00.", None),
+        ("2022-07-19 09:41:00.1234567890", None),
         ("2023-13-01 00:00:00", None),
-        ("2023-10-32 00:00:00", None),
-        ("invalid-timestamp", None),
+        ("2022-07-32 00:00:00", None),
+        ("yesterday", None),
     ],
 )
 def test_device_time_follows_jdk_parsing(spark, text, expected):
@@ -137,19 +137,19 @@ def test_device_time_follows_jdk_parsing(spark, text, expected):
 def test_device_time_ignores_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        row = validation.check_timestamp_format(messages(spark, ["s,1,2,2023-10-05 14:00:00"])).select(
+        row = validation.check_timestamp_format(messages(spark, ["s,1,2,2022-07-19 09:41:00"])).select(
             F.unix_micros("device_time").alias("us")
         ).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert row["us"] == 1696514400000000
+    assert row["us"] == 1658223660000000
 
 
 @pytest.mark.parametrize(
     "text,fails",
     [
-        ("2023-10-05 14:00:00", False),
-        ("3023-10-05 14:00:00", True),
+        ("2022-07-19 09:41:00", False),
+        ("2950-01-31 00:00:00", True),
         ("1970-01-01 00:00:00", True),
         ("1970-01-01 00:00:00.0005", True),
         ("1970-01-01 00:00:00.001", False),
