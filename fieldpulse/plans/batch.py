@@ -8,6 +8,7 @@ times in validation; by default it is the current time.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from fieldpulse.kinds import CO2, KINDS, SOIL_MOISTURE, TEMPERATURE_HUMIDITY, SensorKind
 from fieldpulse.operators import aggregates, latency, quality, validation, zones
 from fieldpulse.sources import wire
+from fieldpulse.sources.tables import job_dir
 from fieldpulse.sources.topics import ZONE_TABLE, labelled_topics, read_messages, read_zones, table_path
 
 Now = str | datetime | None
@@ -360,3 +362,13 @@ def late_readings_by_zone_day(spark: SparkSession, data_dir: str, now: Now = Non
 def encode_messages(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
     """Valid readings rendered back into wire messages keyed by sensor."""
     return wire.encode_readings(validation.split_valid(validated(spark, data_dir, now)))
+
+
+def republish_readings(spark: SparkSession, data_dir: str, now: Now = None) -> DataFrame:
+    """Write the readings of all three topics out as wire messages, and return what was written."""
+    path = f"{job_dir(spark, 'republish_readings', data_dir)}/{uuid.uuid4().hex}"
+    messages = encode_messages(spark, data_dir, now)
+    for kind in (CO2, SOIL_MOISTURE):
+        messages = messages.union(wire.encode_readings(parsed_kind(spark, data_dir, kind), kind))
+    wire.write_messages(messages, path)
+    return spark.read.parquet(path)

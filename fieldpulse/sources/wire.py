@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldpulse.functions.payload import utc_text
-from fieldpulse.kinds import TEMPERATURE_HUMIDITY, SensorKind
+from fieldpulse.kinds import KINDS, TEMPERATURE_HUMIDITY, SensorKind
 
 
 def decode_envelope(messages: DataFrame, topic: str) -> DataFrame:
@@ -45,6 +45,14 @@ def encode_readings(readings: DataFrame, kind: SensorKind = TEMPERATURE_HUMIDITY
     )
 
 
+def write_messages(messages: DataFrame, path: str) -> None:
+    """Write ``(topic, msg_key, value)`` messages to a new table, ready to replay; an unknown topic is an error."""
+    topic = F.col("topic")
+    unknown = F.raise_error(F.concat(F.lit("Unknown topic: "), F.coalesce(topic, F.lit("null"))))
+    known = F.when(topic.isin([kind.topic for kind in KINDS]), topic).otherwise(unknown)
+    messages.select(known.alias("topic"), "msg_key", "value").write.parquet(path)
+
+
 def publish_to_kafka(messages: DataFrame, bootstrap: str) -> None:
     """Write ``(topic, msg_key, value)`` messages to Kafka, each to its own topic.
 
