@@ -7,13 +7,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fieldpulse.operators.aggregates import tumbling_count
 from fieldpulse.plans import batch, streams
-from fieldpulse.sources.tables import READING_SCHEMA, job_dir
+from fieldpulse.sources.tables import READING_SCHEMA, job_dir, read_table_stream
 from fieldpulse.sources.topics import MESSAGE_SCHEMA
 from fieldpulse.streaming import consolidation, landing, monitors
-from fieldpulse.streaming.sinks import await_all, read_latest_snapshot
+from fieldpulse.streaming.sinks import await_all, read_latest_snapshot, start_table_sink
 from tests.compare import mismatches, spark_rows
 
 NOW = "2025-06-01 00:00:00"
@@ -348,3 +349,10 @@ def test_pipeline_stops_and_raises_when_one_stream_fails(spark, scratch):
     with pytest.raises(PySparkException, match="not-a-number"):
         pipeline.run_monitoring(spark, queries)
     assert not any(q.isActive for q in queries.values())
+
+
+def test_many_small_files_make_one_micro_batch(spark, scratch):
+    spark.range(0, 1_001, 1, 1_001).write.parquet(f"{scratch}/small")
+    query = start_table_sink(read_table_stream(spark, f"{scratch}/small", StructType([StructField("id", LongType())])), f"{scratch}/out", None)
+    await_all([query])
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [1_001]
