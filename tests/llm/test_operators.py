@@ -296,6 +296,12 @@ def test_language_models_match_their_formulas(spark, monkeypatch):
     assert sorted(model.pair_ratios) == pytest.approx(sorted(math.log(by_pair(*p, 1) / by_pair(*p, 0)) for p in often))
 
 
+def test_rarity_rises_evenly_with_the_documents():
+    words, pairs = zip(*(toxicity.least_counts(n) for n in range(0, 600_000, 20_000)))
+    assert words[0] == toxicity.MIN_DOCS and pairs[0] == toxicity.MIN_PAIRS
+    assert set(np.diff(words)) == {1} and set(np.diff(pairs)) == {20}
+
+
 def test_trusted_texts_set_the_weight(spark):
     trusted, raw = ["barley oats barley"] * 3, ["barley oats barley", "zzqz zzqz zzqz", "ü barley"]
     frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
