@@ -232,6 +232,17 @@ def test_late_rows_report_counts_what_the_stream_dropped(spark, scratch):
     assert [(r["windowStart"].strftime("%H:%M"), r["zoneId"], r["reading_count"], r["dropped_count"]) for r in late] == [("00:00", "z1", 4, 1)]
 
 
+def test_all_cores_share_the_messages_of_a_replayed_file(spark, scratch, monkeypatch):
+    feed = _made_up_feed(spark, os.path.join(scratch, "feed"), ["s1,1.0,2.0,2024-01-01 00:00:00"] * 200)
+    spark.createDataFrame([("s1", "z1")], "sensor_id string, zone_id string").write.parquet(os.path.join(scratch, "sensor_zones.parquet"))
+    monkeypatch.setattr(monitors, "late_rows_dropped", lambda spark, stream, *rest: stream)
+    stream = streams.late_rows_dropped(spark, scratch, feed, os.path.join(scratch, "out"), NOW)
+    tasks = []
+    count = lambda batch, _: tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+    await_all([stream.writeStream.foreachBatch(count).trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch, "ck")).start()])
+    assert tasks == [spark.sparkContext.defaultParallelism]
+
+
 def _made_up_feed(spark, folder, payloads, files=1):
     """Write made-up messages as a topic dump; returns its path."""
     when = datetime.datetime(2024, 1, 1, 0, 0, 1)
