op3_license_scan: count words without listing them, try only likely rules

Symptom: The scan took 728 CPU seconds per GB of input, nearly all of it in the JVM.
Evidence: On 51,282 documents, counting words took 79 of 153 CPU seconds, as regexp_count lists every word. For the 17 % of texts with a keyword, looking for the keywords of all 288 rules took another 35.
Fix: Words are counted by the blanks of the text that is cut into words anyway. One search finds how keywords begin in a text, and only the rules that belong to them are tried. Only texts with a keyword are put in lower case.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 548 -> 319 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 43 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4695 -> 1915 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 108 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 254 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,7 +4,8 @@ A text is cut into lower-case words joined by single blanks, so that a rule is a
 plain regular expression over words. Four kinds of rules come from each license
 of ``LICENSES``, strongest first: an SPDX tag, the address of the license text,
 a grant ("licensed under ..."), and the bare name. Each rule runs only where one of its
-own keywords stands, and texts without a keyword of any rule are passed over first.
+own keywords stands. One search over a text finds how keywords begin there, which
+leaves few rules to try, and none for most texts.
 Detections are then taken in the order of the rules; one that lies inside a
 detection taken before is dropped, as "apache license" in "licensed under the
 apache license version 2 0".
@@ -25,9 +26,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A word: ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between words, which are made of ASCII letters and digits and everything beyond ASCII.
+NOT_WORD = r"[\p{ASCII}&&\P{Alnum}]+"
 
 #: Exact phrases and their labels, which always count.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -165,29 +165,57 @@ def _shortest(words: Iterable[str]) -> list[str]:
     return kept
 
 
+def starts() -> list[str]:
+    """How the keywords of all rules and the phrases begin: strings of which no two stand at one place."""
+    return _shortest([*(x for _, _, part, _ in rules() for x in keywords(part)), *(f" {phrase} " for phrase in PHRASES)])
+
+
 def gate() -> str:
-    """A pattern over words that matches wherever some rule or phrase can."""
-    starts = _shortest([*(x for _, _, part, _ in rules() for x in keywords(part)), *(f" {phrase} " for phrase in PHRASES)])
-    by_letter = itertools.groupby(starts, lambda x: x[1])
+    """A pattern over words that matches wherever some rule or phrase can: one of ``starts``."""
+    by_letter = itertools.groupby(starts(), lambda x: x[1])
     return f" (?:{'|'.join(f'{letter}(?:' + '|'.join(x[2:] for x in some) + ')' for letter, some in by_letter)})"
 
 
 def plain_words(text: Column) -> Column:
-    """The words of a text in lower case (A-Z only), each after a blank, and a blank at the end."""
+    """The words of a text, each after a blank, and a blank at the end."""
+    return F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), NOT_WORD, " ")
+
+
+def _lower(words: Column) -> Column:
+    """``words`` in lower case (A-Z only)."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    words = F.translate(F.regexp_replace(text, NOT_WORD, " "), upper, upper.lower())
-    return F.concat(F.lit(" "), F.trim(words), F.lit(" "))
+    return F.translate(words, upper, upper.lower())
 
 
 def _words_in(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
+def _notice(rule: Column) -> Column:
+    return F.concat(F.lit("( "), rule["pattern"], F.lit(")(?= )"))
+
+
+def _rules_for(words: Column) -> Column:
+    """The rules that match somewhere in a text, in any order."""
+    by_start: dict[str, list[Column]] = {start: [] for start in starts()}
+    for k, (label, pattern, part, sure) in enumerate(rules()):
+        own = keywords(part)
+        rule = F.struct(F.lit(k).alias("place"), F.lit(label).alias("label"), F.array(*map(F.lit, own)).alias("keywords"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("confidence"))
+        for start, some in by_start.items():
+            if any(x.startswith(start) for x in own):
+                some.append(rule)
+    table = F.create_map(*[x for start, some in by_start.items() if some for x in (F.lit(start), F.array(*some))])
+    # the lookahead also finds a keyword that begins inside another one
+    found = F.array_distinct(F.regexp_extract_all(words, F.lit(f"(?=({gate()}))"), F.lit(1)))
+    likely = F.array_distinct(F.flatten(F.array_compact(F.transform(found, lambda start: table[start]))))
+    return F.filter(likely, lambda rule: F.exists(rule["keywords"], lambda x: F.contains(words, x)) & F.rlike(words, _notice(rule)))
+
+
 def _spans(words: Column, rule: Column) -> Column:
     """Where a rule matches: array of (place, start, end, label, confidence), by characters."""
     # \G ties each match to the end of the one before, so that every gap is read only once;
     # (?s) lets the dot pass line separators beyond ASCII, which are parts of words
-    search = F.concat(F.lit(r"(?s)\G(.*?)( "), rule["pattern"], F.lit(")(?= )"))
+    search = F.concat(F.lit(r"(?s)\G(.*?)"), _notice(rule))
     steps = F.arrays_zip(
         F.transform(F.regexp_extract_all(words, search, F.lit(1)), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(words, search, F.lit(2)), F.length).alias("hit"),
@@ -219,20 +247,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     the confidence of the surest detection, at least that of a grant for a phrase.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    table = F.array(*[
-        F.struct(F.lit(k).alias("place"), F.lit(label).alias("label"), F.array(*map(F.lit, keywords(part))).alias("keywords"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("confidence"))
-        for k, (label, pattern, part, sure) in enumerate(rules())
-    ])
     phrase = f" (?:{'|'.join(PHRASES)})(?= )"
     words, found = F.col("_words"), F.col("_found")
     said = [F.when(F.contains(words, F.lit(f" {phrase} ")), F.lit(label)) for phrase, label in PHRASES.items()]
     has_phrase = F.col("n_base") > 0
     join = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return (
-        docs.withColumn("n_words", F.regexp_count(text, F.lit(WORD)).cast("long"))
-        .withColumn("_plain", plain_words(text))
-        .withColumn("_words", F.when(F.rlike("_plain", F.lit(gate())), F.col("_plain")))
-        .withColumn("_found", F.flatten(F.transform(F.filter(table, lambda r: F.exists(r["keywords"], lambda x: F.contains(words, x))), lambda r: _spans(words, r))))
+        docs.withColumn("_plain", plain_words(text))
+        .withColumn("n_words", _words_in(F.col("_plain")) - 1)
+        .withColumn("_words", F.when(F.rlike("_plain", F.lit(f"(?i){gate()}")), _lower(F.col("_plain"))))
+        .withColumn("_found", F.flatten(F.transform(_rules_for(words), lambda rule: _spans(words, rule))))
         .withColumn("detections", F.when(F.size(found) > 0, _settled(found)))
         .withColumn("n_base", F.coalesce(F.regexp_count(words, F.lit(phrase)), F.lit(0)).cast("long"))
         .withColumn("first_word", F.when(has_phrase, _words_in(F.regexp_extract(words, f"(?s)^(.*?){phrase}", 1))))

@@ -147,6 +147,30 @@ def test_each_license_rule_finds_its_notice_alone(spark):
     assert {r.text: r.labels for r in found} == want
 
 
+def test_license_notices_that_touch_are_all_found(spark):
+    texts = {
+        "CC BY, MIT license": "cc-by,mit",
+        "SPDX-License-Identifier: MIT\nMIT license; mit Bus und Bahn": "mit",
+        "mit Bus und Bahn": "",
+        "PO\u017fTGRESQL license, blue oa\u212a model license": "",
+        "\u017f\u212a": "",
+        "...": "",
+        "": "",
+        None: "",
+    }
+    table = spark.createDataFrame([(k,) for k in texts], "text string")
+    found = licenses.scan_licenses(table.union(table)).select("text", "labels", "n_words").collect()
+    assert len(found) == 2 * len(texts)
+    assert {r.text: r.labels for r in found} == texts
+    assert {r.text: r.n_words for r in found if not r.labels} == {"mit Bus und Bahn": 4, "PO\u017fTGRESQL license, blue oa\u212a model license": 6, "\u017f\u212a": 1, "...": 0, "": 0, None: 0}
+
+
+def test_license_scan_lists_no_words_and_cuts_each_text_once(docs):
+    plan = licenses.scan_licenses(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all(coalesce(text" not in plan
+    assert plan.count("coalesce(text") == 1
+
+
 def test_quality_statistics_match_brute_force(corpus, docs, empty):
     ratios = importance.fit_ratios(corpus, corpus)
     assert abs(ratios).max() < 1e-6
