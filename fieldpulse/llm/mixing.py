op1_source_mix: count the words of each text once less

Symptom: Mixing took 150 CPU seconds per GB of input, most of it in the last scan of the documents.
Evidence: The plan counted the words of a text twice in that scan: for its size, and in a filter that Spark adds before the join, as a bucket computed from the size might be null.
Fix: The bucket has a default and so is never null, and no such filter is added.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 256 -> 216 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 1027 -> 752 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 270 -> 270 MB; with hot keys, at 0.6 GB of input CPU 189 -> 148 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -105,7 +105,8 @@ def _plan(docs: DataFrame, weights: Sequence[float], max_repeats: int, seed: int
         .withColumn("size", word_count(F.col(OWN + "text")))
         .withColumn("source_key", F.coalesce(F.concat(F.lit("="), F.col(OWN + "source")), F.lit("")))
         .withColumn("_draw", F.xxhash64(F.lit(seed), OWN + "doc_id", "size"))
-        .withColumn("_bucket", F.pmod("_draw", F.lit(SHARDS)))
+        # never null, or the join below would first filter by it and count all words once more
+        .withColumn("_bucket", F.coalesce(F.pmod("_draw", F.lit(SHARDS)), F.lit(0)))
     )
     cells = sized.groupBy("source_key", "_bucket").agg(F.sum("size").alias("words")).checkpoint()
     targets = source_targets(cells, weights, max_repeats)

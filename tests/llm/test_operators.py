@@ -75,6 +75,11 @@ def test_mix_keeps_columns_of_any_name(docs):
     assert mixed.where(" or ".join(f"{name} <> concat('{name}', doc_id)" for name in names)).isEmpty()
 
 
+def test_mix_counts_the_words_of_a_text_once_in_its_last_step(docs):
+    for planned in (mixing.plan_mix(docs).select("doc_id", "taken"), mixing.plan_mix(docs)):
+        assert planned._jdf.queryExecution().optimizedPlan().toString().count("regexp_") == 1
+
+
 def test_apportionment_gives_seats_to_the_highest_quotients(spark):
     weights = {"a": 53_000, "b": 24_000, "c": 23_000, "d": 1, "e": 0}
     seats = dict.fromkeys(weights, 0)
