op1_source_mix: count words without listing them

Symptom: Mixing took 126 CPU seconds per GB of input, nearly all of it in the two scans that count words.
Evidence: Spark runs regexp_count by making a list of all words of a text. On 51,282 documents it took 13.6 CPU seconds, and a replacement that leaves one letter for each word took 10.2; reading the texts takes 3.9 of both.
Fix: word_count replaces each word by one letter and takes the length.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 256 -> 216 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 1027 -> 752 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 270 -> 270 MB; with hot keys, at 0.6 GB of input CPU 189 -> 148 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -36,7 +36,9 @@ SHARD_WORDS = 4096  # a source has no more shards than this allows
 
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    # regexp_count would list all words first; here each one becomes a letter, with the space before it
+    letters = F.regexp_replace(F.concat(text, F.lit(" x")), f"{SPACE}*{WORD}", "x")
+    return F.coalesce(F.length(letters) - 1, F.lit(0)).cast("long")
 
 
 def apportion(claims: DataFrame, within: Sequence[str], name: str, weight: str, seats: str) -> DataFrame:

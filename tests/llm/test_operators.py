@@ -75,6 +75,13 @@ def test_mix_keeps_columns_of_any_name(docs):
     assert mixed.where(" or ".join(f"{name} <> concat('{name}', doc_id)" for name in names)).isEmpty()
 
 
+def test_words_are_counted_without_listing_them(spark):
+    texts = [None, "", " ", "\n\t \r\f\v", "x", " x ", "one  two\n\nthree ", "\u00a0 \u2028 \U0001f33e", "$1 \\ x"]
+    counted = spark.createDataFrame([(x,) for x in texts], "text string").select("text", mixing.word_count(F.col("text")).alias("size"))
+    assert {r["text"]: r["size"] for r in counted.collect()} == {x: len(WORD.findall(x or "")) for x in texts}
+    assert "regexp_extract_all" not in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_mix_counts_the_words_of_a_text_once_in_its_last_step(docs):
     for planned in (mixing.plan_mix(docs).select("doc_id", "taken"), mixing.plan_mix(docs)):
         assert planned._jdf.queryExecution().optimizedPlan().toString().count("regexp_") == 1
